@@ -3,14 +3,18 @@
 The central operator is :func:`document_counts`: one scan, one explode and one
 hash aggregate give, per label, both the number of documents that contain each
 term and the number of documents of the label. Each document contributes its
-distinct terms plus one marker row with a null term; the marker rows count the
-documents, including those left without any term. Spark's partial aggregation
-collapses repeats on the map side, so a label holding a third of the corpus
-sends at most one row per (label, term) per map task into the shuffle.
+distinct terms plus one marker row (an empty term, which no tokenizer emits);
+the marker rows count the documents, including those left without any term.
+Spark's partial aggregation collapses repeats on the map side, so a label
+holding a third of the corpus sends at most one row per (label, term) per map
+task into the shuffle.
 
 Everything else (term document frequency, per-label and total document counts,
-the four-kind count table) is derived from that aggregate and reuses its
-shuffle output instead of scanning the text again.
+the four-kind count table) is derived from that aggregate. Pair rows and
+document rows are told apart by ``is_doc``, a column computed by the aggregate
+itself: Catalyst cannot push a filter on it below the aggregate, so every
+derived branch shares one aggregate subtree and Spark reuses its shuffle output
+instead of scanning and tokenizing the text again for each branch.
 """
 
 from __future__ import annotations
@@ -34,28 +38,44 @@ def document_counts(
     stop: StopList = EMPTY,
     partition: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``partition..., label, term, count``: documents of ``label`` containing ``term``.
+    """``partition..., label, term, count, is_doc``: documents of ``label`` containing ``term``.
 
-    Rows with a null ``term`` hold the number of documents of the label. The
-    token expression is exploded inline so that Catalyst keeps one copy of it.
-    ``partition`` columns (a month, a window) split the corpus into independent
-    corpora counted side by side.
+    Rows with ``is_doc`` (and a null ``term``) hold the number of documents of
+    the label. The token expression is exploded inline so that Catalyst keeps
+    one copy of it. ``partition`` columns (a month, a window) split the corpus
+    into independent corpora counted side by side.
     """
     doc_terms = terms(text, profile, _inline(stop), distinct=True)
-    with_marker = F.concat(doc_terms, F.array(F.lit(None).cast("string")))
+    with_marker = F.concat(doc_terms, F.array(F.lit(_MARKER)))
     exploded = docs.select(*partition, F.col(label), F.explode(with_marker).alias("term"))
-    counts = exploded.groupBy(*partition, label, "term").agg(F.count(F.lit(1)).alias("count"))
-    return stop.remove_from(counts)
+    counts = exploded.groupBy(*partition, label, "term").agg(
+        F.count(F.lit(1)).alias("count"), F.max(F.col("term") == F.lit(_MARKER)).alias("is_doc")
+    )
+    return stop.remove_from(with_doc_rows(counts, partition, label))
+
+
+_MARKER = ""
+
+
+def with_doc_rows(counts: DataFrame, partition: tuple[str, ...], label: str) -> DataFrame:
+    """Null the marker term of document rows; ``is_doc`` keeps telling them apart."""
+    return counts.select(
+        *partition,
+        label,
+        F.when(~F.col("is_doc"), F.col("term")).alias("term"),
+        "count",
+        "is_doc",
+    )
 
 
 def pair_counts(counts: DataFrame, label: str = "category", partition: tuple[str, ...] = ()) -> DataFrame:
     """``partition..., term, label, a``: documents of the label that contain the term."""
-    return counts.where(F.col("term").isNotNull()).select(*partition, "term", label, F.col("count").alias("a"))
+    return counts.where(~F.col("is_doc")).select(*partition, "term", label, F.col("count").alias("a"))
 
 
 def label_counts(counts: DataFrame, label: str = "category", partition: tuple[str, ...] = ()) -> DataFrame:
     """``partition..., label, n_category``: documents per label, with or without surviving terms."""
-    return counts.where(F.col("term").isNull()).select(*partition, label, F.col("count").alias("n_category"))
+    return counts.where(F.col("is_doc")).select(*partition, label, F.col("count").alias("n_category"))
 
 
 def term_counts(counts: DataFrame, label: str = "category", partition: tuple[str, ...] = ()) -> DataFrame:
@@ -112,7 +132,10 @@ def counts_from_count_table(table: DataFrame) -> DataFrame:
     document counts; term and total rows are derived again on use.
     """
     return table.where(F.col("kind").isin("pair", "category")).select(
-        "category", F.when(F.col("kind") == "pair", F.col("term")).alias("term"), "count"
+        "category",
+        F.when(F.col("kind") == "pair", F.col("term")).alias("term"),
+        "count",
+        (F.col("kind") == "category").alias("is_doc"),
     )
 
 
