@@ -296,3 +296,5 @@ ranked AS (
 )
 SELECT CAST(month AS DATE) AS month, label AS category, rank::BIGINT AS rank, term, chi2 FROM ranked WHERE rank <= 75"""
 )
+
+LOAD_STOP_LIST = "WITH " + _STOP + "\nSELECT word FROM stop WHERE word <> ''"

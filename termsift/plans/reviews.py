@@ -338,3 +338,10 @@ def report_lines(spark: SparkSession, tables_dir: str, output_dir: str | None =
     stored = write_table(R.report_lines(top_terms_per_category(spark, tables_dir)), f"{out}/lines")
     write_report_text(stored, f"{out}/report.txt")
     return stored
+
+
+def load_stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word``: the stop list, stripped of surrounding white space, lower-cased and deduplicated."""
+    from termsift.sources.stop_list import load_stop_list as normalize
+
+    return normalize(read_table(spark, tables_dir, "stop_words", ["word"], spread=False))
