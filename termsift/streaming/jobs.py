@@ -121,9 +121,13 @@ def term_frequency_stream(lines: DataFrame, state: str, available_now: bool = Tr
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        docs = file_documents(classify_lines(batch), keep_empty=True)
+        classified = classify_lines(batch).persist()
+        bad = classified.where(F.col("status") == MALFORMED).count()
+        docs = file_documents(classified, keep_empty=True)
         delta = C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY)
-        table.commit(add_counts(table.read(), delta, ["category", "term"], ["tf"]), batch_id)
+        version = table.commit(add_counts(table.read(), delta, ["category", "term"], ["tf"]), batch_id)
+        classified.unpersist()
+        log.info("term frequency batch %d: version %d, %d malformed lines", batch_id, version, bad)
 
     return _start(lines, state, handle, "term_frequency", available_now)
 
@@ -221,9 +225,27 @@ def read_top_terms(spark: SparkSession, state: str, k: int = 75) -> DataFrame:
     return S.select_terms(VersionedTable(spark, f"{state}/result", COUNTS_SCHEMA).read(), k=k)
 
 
+LATE_METRIC = "late_rows"
+
+
+def is_late(lateness: str = WEEK):
+    """Arrived more than ``lateness`` after the review time."""
+    return F.col("ingested_at") > F.col("review_time") + F.expr(f"INTERVAL {lateness}")
+
+
 def on_time(reviews: DataFrame, lateness: str = WEEK) -> DataFrame:
     """Rows that arrived within ``lateness`` of their review time."""
-    return reviews.where(F.col("ingested_at") <= F.col("review_time") + F.expr(f"INTERVAL {lateness}"))
+    return reviews.where(~is_late(lateness))
+
+
+def late_row_counts(query: StreamingQuery) -> list[int]:
+    """Late rows dropped per micro-batch, from the query's observed metrics."""
+    counts = []
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(LATE_METRIC)
+        if metrics is not None:
+            counts.append(int(metrics["late_rows"]))
+    return counts
 
 
 def weekly_window(ts: str = "review_time"):
@@ -240,7 +262,8 @@ def windowed_doc_counts_stream(reviews: DataFrame, state: str, available_now: bo
     """
     spark = reviews.sparkSession
     table = VersionedTable(spark, f"{state}/result", "window_start timestamp, category string, documents bigint")
-    docs = labelled_documents(on_time(reviews), keep=("review_time",))
+    watched = reviews.observe(LATE_METRIC, F.count_if(is_late()).alias("late_rows"))
+    docs = labelled_documents(on_time(watched), keep=("review_time",))
     per_week = (
         docs.withWatermark("review_time", WEEK)
         .groupBy(weekly_window().start.alias("window_start"), "category")
@@ -265,11 +288,6 @@ def read_windowed_doc_counts(spark: SparkSession, state: str) -> DataFrame:
     return VersionedTable(spark, f"{state}/result", "window_start timestamp, category string, documents bigint").read()
 
 
-def late_rows(reviews: DataFrame, lateness: str = WEEK) -> DataFrame:
-    """The rows a windowed job drops, for monitoring: arrived more than ``lateness`` late."""
-    return reviews.where(F.col("ingested_at") > F.col("review_time") + F.expr(f"INTERVAL {lateness}"))
-
-
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, category string, term string, count bigint, is_doc boolean"
 
 
@@ -287,6 +305,8 @@ def windowed_top_terms_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counts.committed(batch_id):
             return
+        late = batch.where(is_late()).count()
+        log.info("windowed top terms batch %d: %d late rows dropped", batch_id, late)
         docs = labelled_documents(on_time(batch), keep=("review_time",)).select(
             weekly_window().start.alias("window_start"), "category", "review_text"
         )
