@@ -90,9 +90,9 @@ def ingest_review_files(
         "review_text",
         F.when(status == MALFORMED, F.col("value")).alias("value"),
     )
-    stored.write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
+    stored.write.partitionBy("status").parquet(f"{out}/lines")
     counts = {k: int(v) for k, v in obs.get.items()}
-    spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(f"{out}/line_counts.json")
+    spark.createDataFrame([counts]).coalesce(1).write.json(f"{out}/line_counts.json")
     log.info("ingest_review_files: %s", json.dumps(counts))
     return ingested_reviews(spark, out)
 

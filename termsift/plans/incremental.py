@@ -7,22 +7,24 @@ merge is a union and one hash aggregate, so it needs no join on nullable keys.
 
 State lives in one folder:
 
-``table/v<N>``     the count table after the N-th merge (Parquet)
-``ledger/``        one row per merged landing: ``loaded_at, version, malformed``
-
-A merge writes ``table/v<N+1>`` first and appends its ledger row second; the
-ledger row is the commit. A run that stops in between leaves an uncommitted
-folder that the next run overwrites, so stopping after any landing and
-restarting, or running again, never counts a line twice.
+``table/v<N>-<id>``  the count table after the N-th merge (Parquet)
+``ledger/``          one row per merged landing: ``loaded_at, version, malformed, path``
+
+A merge writes a new table folder first and appends its ledger row second;
+the ledger row is the commit. A run that stops in between leaves a folder no
+ledger row names, which is never read; the next run writes a new one. So
+stopping after any landing and restarting, or running again, never counts a
+line twice, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from termsift.functions.json_lines import MALFORMED
 from termsift.operators import counts as C
@@ -38,6 +40,7 @@ LEDGER_SCHEMA = StructType(
         StructField("loaded_at", TimestampType(), False),
         StructField("version", LongType(), False),
         StructField("malformed", LongType(), False),
+        StructField("path", StringType(), False),
     ]
 )
 EMPTY_TABLE_SCHEMA = "kind string, term string, category string, count bigint"
@@ -59,7 +62,8 @@ def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
 def current_table(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
     if version == 0:
         return spark.createDataFrame([], EMPTY_TABLE_SCHEMA)
-    return spark.read.parquet(f"{state_dir}/table/v{version:08d}")
+    row = read_ledger(spark, state_dir).where(F.col("version") == version).select("path").first()
+    return spark.read.parquet(row["path"])
 
 
 def merge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
@@ -100,12 +104,12 @@ def merge_landings(
         observed = classified.observe(obs, F.count_if(F.col("status") == MALFORMED).alias("malformed"))
         delta = C.count_table(C.document_counts(file_documents(observed), stop=stop))
         merged = merge_counts(current_table(spark, state_dir, version), delta)
-        target = f"{state_dir}/table/v{version + 1:08d}"
-        merged.write.mode("overwrite").parquet(target)
+        target = f"{state_dir}/table/v{version + 1:08d}-{uuid.uuid4().hex}"
+        merged.write.parquet(target)
         malformed = int(obs.get.get("malformed", 0))
-        spark.createDataFrame([(row["loaded_at"], version + 1, malformed)], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{state_dir}/ledger")
+        spark.createDataFrame([(row["loaded_at"], version + 1, malformed, target)], LEDGER_SCHEMA).coalesce(
+            1
+        ).write.mode("append").parquet(f"{state_dir}/ledger")
         version += 1
         log.info("merged landing %s as version %d (%d malformed lines)", row["loaded_at"], version, malformed)
     return current_table(spark, state_dir, version)

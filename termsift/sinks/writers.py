@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from termsift.operators.report import escape_line_breaks
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the stored table, read back lazily.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the stored table, read back lazily.
 
     Reading the written table back cuts the lineage: later steps start from the
-    stored files, not from a recomputation of the whole plan.
+    stored files, not from a recomputation of the whole plan. An existing
+    folder is an error, so a job never replaces output it did not write.
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -35,8 +36,7 @@ def write_report_text(lines: DataFrame, path: str, escape: bool = True) -> None:
         lines.repartition(1)
         .sortWithinPartitions("line_no")
         .select(line.alias("value"))
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
 
 

@@ -29,7 +29,7 @@ from termsift.operators.documents import labelled_documents
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.sinks.writers import write_report_text
 from termsift.sources.stop_list import EMPTY, StopList
-from termsift.streaming.store import VersionedTable, add_counts, replace_rows
+from termsift.streaming.store import AppendLog, VersionedTable, add_counts, replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def report_stream(lines: DataFrame, stop: StopList, state: str, k: int = 75, ava
         if reports.committed(batch_id):
             return
         version = reports.commit(R.report_lines(S.select_terms(counts, k=k)), batch_id)
-        write_report_text(reports.read(version), f"{state}/report_text/v{version:08d}")
+        write_report_text(reports.read(version), reports.attempt_path("report_text", version))
 
     return count_table_stream(lines, stop, state, available_now, on_batch=rewrite)
 
@@ -142,9 +142,11 @@ def read_term_frequency(spark: SparkSession, state: str) -> DataFrame:
 def ingest_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Append kept lines to the review table and malformed lines to the quarantine.
 
-    Each batch writes both outputs under its batch id, replacing any partial
-    output of an earlier attempt, so every kept line lands exactly once.
+    Each batch writes both outputs, partitioned by status, to a new folder and
+    commits it in the ledger; a replayed batch that was committed is skipped,
+    so every kept line lands exactly once.
     """
+    log_ = AppendLog(lines.sparkSession, f"{state}/lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch)
@@ -152,18 +154,23 @@ def ingest_stream(lines: DataFrame, state: str, available_now: bool = True) -> S
             "line_id", "file_name", "line_no", "status", "category", "review_text",
             F.when(F.col("status") == MALFORMED, F.col("value")).alias("value"),
         )
-        out.write.mode("overwrite").partitionBy("status").parquet(f"{state}/lines/batch={batch_id}")
+        log_.commit(out, batch_id, partition_by=("status",))
 
     return _start(lines, state, handle, "ingest", available_now)
 
 
+INGESTED_SCHEMA = (
+    "line_id bigint, file_name string, line_no bigint, category string, review_text string, value string, status string"
+)
+
+
 def read_ingested(spark: SparkSession, state: str) -> DataFrame:
-    lines = spark.read.parquet(f"{state}/lines")
+    lines = AppendLog(spark, f"{state}/lines").read(INGESTED_SCHEMA)
     return lines.where(F.col("status") == KEPT).select("line_id", "file_name", "line_no", "category", "review_text")
 
 
 def read_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    lines = spark.read.parquet(f"{state}/lines")
+    lines = AppendLog(spark, f"{state}/lines").read(INGESTED_SCHEMA)
     return lines.where(F.col("status") == MALFORMED).select("line_id", "file_name", "line_no", "value")
 
 

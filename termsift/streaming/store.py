@@ -1,62 +1,110 @@
-"""A versioned Parquet table with a commit ledger, for exactly-once stream output.
+"""Versioned Parquet output with a commit ledger, for exactly-once results.
 
-``foreachBatch`` may run a micro-batch again after a failure. Each commit
-writes the new table under ``table/v<N>`` and then appends one ledger row
-``(batch_id, version)``; a batch id already in the ledger is skipped. A crash
-between the two steps leaves an uncommitted folder that the replay overwrites.
+``foreachBatch`` may run a micro-batch again after a failure. A commit writes
+its data to a new folder (named with a fresh id, so nothing is ever
+overwritten or deleted) and then appends one ledger row naming that folder;
+the ledger row is the commit. A batch id already in the ledger is skipped, and
+the folder of an attempt that never reached the ledger is simply never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-LEDGER = StructType([StructField("batch_id", LongType(), False), StructField("version", LongType(), False)])
+LEDGER = StructType(
+    [
+        StructField("batch_id", LongType(), False),
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+    ]
+)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-class VersionedTable:
-    """A table that changes only by committed versions."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class _Ledger:
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
 
-    def _ledger(self) -> DataFrame:
-        path = f"{self.path}/ledger"
-        if not _exists(self.spark, path):
+    def rows(self) -> DataFrame:
+        ledger = f"{self.path}/ledger"
+        if not path_exists(self.spark, ledger):
             return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).parquet(path)
-
-    def version(self) -> int:
-        return int(self._ledger().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+        return self.spark.read.schema(LEDGER).parquet(ledger)
 
     def committed(self, batch_id: int) -> bool:
-        return self._ledger().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return self.rows().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def record(self, batch_id: int, version: int, path: str) -> None:
+        self.spark.createDataFrame([(batch_id, version, path)], LEDGER).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/ledger"
+        )
+
+    def attempt_path(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/v{version:08d}-{uuid.uuid4().hex}"
+
+
+class VersionedTable(_Ledger):
+    """A table that changes only by committed versions; each version is a full table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def latest(self) -> tuple[int, str | None]:
+        row = self.rows().orderBy(F.col("version").desc()).limit(1).collect()
+        return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
+
+    def version(self) -> int:
+        return self.latest()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        if v == 0:
+        if version is None:
+            _, path = self.latest()
+        else:
+            match = self.rows().where(F.col("version") == version).limit(1).collect()
+            path = match[0]["path"] if match else None
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/table/v{v:08d}")
+        return self.spark.read.parquet(path)
 
     def commit(self, df: DataFrame, batch_id: int) -> int:
         """Write ``df`` as the next version and record ``batch_id``; return the version."""
         v = self.version() + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/table/v{v:08d}")
-        self.spark.createDataFrame([(batch_id, v)], LEDGER).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/ledger"
-        )
+        path = self.attempt_path("table", v)
+        df.write.parquet(path)
+        self.record(batch_id, v, path)
         return v
 
 
+class AppendLog(_Ledger):
+    """Rows appended batch by batch; the table is the union of committed batches."""
+
+    def commit(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        if self.committed(batch_id):
+            return
+        # key=value folder names let one read discover every attempt under one base path
+        path = f"{self.path}/batches/attempt={batch_id:08d}-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        self.record(batch_id, batch_id, path)
+
+    def read(self, schema: str) -> DataFrame:
+        paths = [r["path"] for r in self.rows().select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", f"{self.path}/batches").parquet(*paths).drop("attempt")
+
+
 def add_counts(stored: DataFrame, delta: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Upsert by addition: equal keys add their values, new keys are inserted."""
     both = stored.select(*keys, *values).unionByName(delta.select(*keys, *values))
