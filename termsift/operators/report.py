@@ -3,27 +3,32 @@
 A report has one line per category with ranked terms, then one dictionary
 line. Its size is k terms per category, whatever the corpus size; the
 per-category lines are built by a grouped aggregate over at most k rows each,
-and only the final numbering and the dictionary line gather the (small)
-ranking in one task.
+and only the final assembly gathers the (small) rendered report in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.stats import format_score
 
 
-def category_lines(ranked: DataFrame, label: str = "category", decimals: int = 6) -> DataFrame:
-    """``label, line``: "label term:score term:score ..." in rank order."""
+def _rendered_lines(ranked: DataFrame, label: str, decimals: int) -> DataFrame:
+    """``label, line, terms``: one rendered line per label, with its ranked terms."""
     entries = F.array_sort(F.collect_list(F.struct("rank", "term", "chi2")))
     rendered = F.transform(entries, lambda e: F.concat(e["term"], F.lit(":"), format_score(e["chi2"], decimals)))
     return ranked.groupBy(label).agg(
-        F.concat(F.col(label).cast("string"), F.lit(" "), F.array_join(rendered, " ")).alias("line")
+        F.concat(F.col(label).cast("string"), F.lit(" "), F.array_join(rendered, " ")).alias("line"),
+        F.collect_list("term").alias("terms"),
     )
 
 
+def category_lines(ranked: DataFrame, label: str = "category", decimals: int = 6) -> DataFrame:
+    """``label, line``: "label term:score term:score ..." in rank order."""
+    return _rendered_lines(ranked, label, decimals).select(label, "line")
+
+
 def merged_dictionary(ranked: DataFrame, distinct: bool = False) -> DataFrame:
     """One row ``dictionary, n_terms``: all selected terms sorted by code point.
 
@@ -38,17 +43,22 @@ def merged_dictionary(ranked: DataFrame, distinct: bool = False) -> DataFrame:
 def report_lines(ranked: DataFrame, label: str = "category", decimals: int = 6, distinct: bool = False) -> DataFrame:
     """``line_no, line``: category lines in code-point order of the label, then the dictionary.
 
+    Lines are rendered per label in parallel; one final aggregate orders them
+    and appends the dictionary line, then ``posexplode`` numbers them. That
+    aggregate holds the whole report, k terms per label, never the corpus.
     With nothing ranked the report is a single empty dictionary line.
     """
-    lines = category_lines(ranked, label, decimals)
-    numbered = lines.select(
-        F.row_number().over(Window.orderBy(F.col(label).cast("string"))).cast("bigint").alias("line_no"), "line"
+    lines = _rendered_lines(ranked, label, decimals)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(label).cast("string").alias("key"), F.col("line"))))
+    all_terms = F.flatten(F.collect_list("terms"))
+    if distinct:
+        all_terms = F.array_distinct(all_terms)
+    report = lines.agg(ordered.alias("lines"), F.array_sort(all_terms).alias("terms")).select(
+        F.concat(F.transform("lines", lambda x: x["line"]), F.array(F.array_join("terms", " "))).alias("report")
     )
-    n_lines = lines.agg(F.count(F.lit(1)).alias("c")).scalar()
-    dictionary = merged_dictionary(ranked, distinct).select(
-        (n_lines + F.lit(1)).cast("bigint").alias("line_no"), F.col("dictionary").alias("line")
+    return report.select(F.posexplode("report").alias("pos", "line")).select(
+        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
-    return numbered.unionByName(dictionary)
 
 
 def escape_line_breaks(line: str = "line") -> Column:
