@@ -43,6 +43,12 @@ class Profile:
     lower_first: bool
     min_length: int
 
+    @property
+    def token_pattern(self) -> str:
+        """Runs of at least ``min_length`` non-delimiter code points."""
+        body = self.delimiters[1:-2]  # the class body between "[" and "]+"
+        return f"[^{body}]{{{max(self.min_length, 1)},}}"
+
 
 PROFILES: dict[str, Profile] = {
     "standard": Profile("standard", STANDARD_DELIMITERS, lower_first=False, min_length=2),
@@ -69,27 +75,49 @@ def _col(c: str | Column) -> Column:
 def tokens(text: str | Column, profile: str | Profile = "standard") -> Column:
     """Lower-cased tokens of ``text`` in text order, repeats kept.
 
-    The minimum length is measured in code points before lower-casing, so a
-    one-letter piece whose lower-case form is longer (``İ``) is still dropped.
+    Only built-in array and string functions are used, no lambdas, so the
+    whole expression runs as generated code. Pieces are the runs of
+    non-delimiters of at least the minimum length, measured in code points
+    before lower-casing (a one-letter ``İ`` is dropped although its lower-case
+    form has two code points). Profiles that lower-case after splitting join
+    the pieces with a space, lower-case once and split again: a space is a
+    delimiter of every profile, so it never occurs inside a piece and it
+    separates words for context-dependent rules (a word-final sigma) exactly
+    as the end of a piece does.
     """
     p = get_profile(profile)
     text = _col(text)
     if p.lower_first:
-        pieces = F.split(F.lower(text), p.delimiters)
-        return F.filter(pieces, lambda t: F.length(t) >= max(p.min_length, 1))
-    pieces = F.split(text, p.delimiters)
-    kept = F.filter(pieces, lambda t: F.length(t) >= max(p.min_length, 1))
-    return F.transform(kept, lambda t: F.lower(t))
+        if p.min_length <= 1:
+            return F.array_remove(F.split(F.lower(text), p.delimiters), "")
+        return F.regexp_extract_all(F.lower(text), F.lit(p.token_pattern), 0)
+    pieces = F.regexp_extract_all(text, F.lit(p.token_pattern), 0)
+    return F.array_remove(F.split(F.lower(F.array_join(pieces, " ")), " "), "")
 
 
 def without_stop_words(token_array: Column, stop_words: Iterable[str] | None) -> Column:
-    """Drop tokens found in ``stop_words``. The list becomes a hashed ``InSet``."""
+    """Drop tokens found in ``stop_words``, keeping repeats. The list becomes a hashed ``InSet``."""
     words = sorted(set(stop_words or ()))
     if not words:
         return token_array
     return F.filter(token_array, lambda t: ~t.isin(words))
 
 
+# Control characters that can join stop words into one literal; the first one
+# that no word contains is used.
+_SEPARATORS = ("\x01", "\x02", "\x03", "\x04")
+
+
+def word_array(words: Iterable[str]) -> Column:
+    """A constant array of ``words``: one string literal split by a separator
+    no word contains. Catalyst folds it into a single literal array."""
+    words = sorted(set(words))
+    for sep in _SEPARATORS:
+        if not any(sep in w for w in words):
+            return F.split(F.lit(sep.join(words)), sep)
+    return F.array(*[F.lit(w) for w in words])
+
+
 def terms(
     text: str | Column,
     profile: str | Profile = "standard",
@@ -97,5 +125,11 @@ def terms(
     distinct: bool = True,
 ) -> Column:
     """The terms of a document: tokens without stop words, each once by default."""
-    out = without_stop_words(tokens(text, profile), stop_words)
-    return F.array_distinct(out) if distinct else out
+    toks = tokens(text, profile)
+    words = sorted(set(stop_words or ()))
+    if not distinct:
+        return without_stop_words(toks, words)
+    if not words:
+        return F.array_distinct(toks)
+    # array_except keeps each element once, in first-seen order, minus the stop words.
+    return F.array_except(toks, word_array(words))
