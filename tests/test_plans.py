@@ -25,4 +25,4 @@ def test_scan_reads_label_and_text_only(plan):
 
 
 def test_count_aggregate_is_shared(plan):
-    assert "ReusedExchange" in plan or plan.count("split(") == 1
+    assert "ReusedExchange" in plan
