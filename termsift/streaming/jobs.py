@@ -9,7 +9,9 @@ result is read with the matching ``read_*`` function.
 State folders:
 
 ``<state>/checkpoint``  the streaming checkpoint (offsets and commits)
-``<state>/result``      the versioned result table and its ledger
+``<state>/result``      the result: additive counts as a compacted base plus
+                        per-batch deltas (:class:`CountLog`), or a versioned
+                        table for results that are replaced, not added to
 ``<state>/...``         job-specific extras (quarantine, report text)
 """
 
@@ -29,7 +31,7 @@ from termsift.operators.documents import labelled_documents
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.sinks.writers import write_report_text
 from termsift.sources.stop_list import EMPTY, StopList
-from termsift.streaming.store import AppendLog, VersionedTable, add_counts, replace_rows
+from termsift.streaming.store import AppendLog, CountLog, VersionedTable, replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -71,27 +73,28 @@ def count_table_stream(
     malformed lines are counted per batch in the batch log.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, f"{state}/result", COUNTS_SCHEMA)
+    table = _counts_log(spark, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        classified = classify_lines(batch).persist()
-        bad = classified.where(F.col("status") == MALFORMED).count()
-        delta = C.document_counts(file_documents(classified), stop=stop)
-        merged = add_counts(table.read(), delta, ["category", "term", "is_doc"], ["count"])
-        version = table.commit(merged, batch_id)
-        classified.unpersist()
-        log.info("count table batch %d: version %d, %d malformed lines", batch_id, version, bad)
+        if not table.committed(batch_id):
+            classified = classify_lines(batch).persist()
+            bad = classified.where(F.col("status") == MALFORMED).count()
+            table.commit(C.document_counts(file_documents(classified), stop=stop), batch_id)
+            classified.unpersist()
+            log.info("count table batch %d: %d malformed lines", batch_id, bad)
         if on_batch is not None:
-            on_batch(table.read(version), batch_id)
+            on_batch(table.read(), batch_id)
 
     return _start(lines, state, handle, "count_table", available_now)
 
 
+def _counts_log(spark: SparkSession, state: str) -> CountLog:
+    return CountLog(spark, f"{state}/result", COUNTS_SCHEMA, ["category", "term", "is_doc"], ["count"])
+
+
 def read_count_table(spark: SparkSession, state: str) -> DataFrame:
     """The four-kind count table of a count-table stream."""
-    return C.count_table(VersionedTable(spark, f"{state}/result", COUNTS_SCHEMA).read())
+    return C.count_table(_counts_log(spark, state).read())
 
 
 def report_stream(lines: DataFrame, stop: StopList, state: str, k: int = 75, available_now: bool = True) -> StreamingQuery:
@@ -115,8 +118,7 @@ def read_report(spark: SparkSession, state: str) -> DataFrame:
 
 def term_frequency_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Keep space-and-tab term occurrence counts per label current (empty fields kept)."""
-    spark = lines.sparkSession
-    table = VersionedTable(spark, f"{state}/result", "category string, term string, tf bigint")
+    table = _tf_log(lines.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
@@ -124,16 +126,19 @@ def term_frequency_stream(lines: DataFrame, state: str, available_now: bool = Tr
         classified = classify_lines(batch).persist()
         bad = classified.where(F.col("status") == MALFORMED).count()
         docs = file_documents(classified, keep_empty=True)
-        delta = C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY)
-        version = table.commit(add_counts(table.read(), delta, ["category", "term"], ["tf"]), batch_id)
+        table.commit(C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY), batch_id)
         classified.unpersist()
-        log.info("term frequency batch %d: version %d, %d malformed lines", batch_id, version, bad)
+        log.info("term frequency batch %d: %d malformed lines", batch_id, bad)
 
     return _start(lines, state, handle, "term_frequency", available_now)
 
 
+def _tf_log(spark: SparkSession, state: str) -> CountLog:
+    return CountLog(spark, f"{state}/result", "category string, term string, tf bigint", ["category", "term"], ["tf"])
+
+
 def read_term_frequency(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/result", "category string, term string, tf bigint").read()
+    return _tf_log(spark, state).read()
 
 
 # Ingest and monitoring --------------------------------------------------------
@@ -216,20 +221,16 @@ def read_line_status(spark: SparkSession, state: str) -> DataFrame:
 
 def top_terms_stream(reviews: DataFrame, stop: StopList, state: str, k: int = 75, available_now: bool = True) -> StreamingQuery:
     """Keep the top-k terms per category current as reviews arrive; every row counts once."""
-    spark = reviews.sparkSession
-    counts = VersionedTable(spark, f"{state}/result", COUNTS_SCHEMA)
+    counts = _counts_log(reviews.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.committed(batch_id):
-            return
-        delta = C.document_counts(labelled_documents(batch), stop=stop)
-        counts.commit(add_counts(counts.read(), delta, ["category", "term", "is_doc"], ["count"]), batch_id)
+        counts.commit(C.document_counts(labelled_documents(batch), stop=stop), batch_id)
 
     return _start(reviews, state, handle, "top_terms", available_now)
 
 
 def read_top_terms(spark: SparkSession, state: str, k: int = 75) -> DataFrame:
-    return S.select_terms(VersionedTable(spark, f"{state}/result", COUNTS_SCHEMA).read(), k=k)
+    return S.select_terms(_counts_log(spark, state).read(), k=k)
 
 
 LATE_METRIC = "late_rows"
@@ -306,8 +307,7 @@ def windowed_top_terms_stream(
     Each batch's per-window document counts are added to the stored counts;
     rankings are computed per window from the stored counts on read.
     """
-    spark = reviews.sparkSession
-    counts = VersionedTable(spark, f"{state}/result", WINDOW_COUNTS_SCHEMA)
+    counts = _window_log(reviews.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counts.committed(batch_id):
@@ -317,13 +317,16 @@ def windowed_top_terms_stream(
         docs = labelled_documents(on_time(batch), keep=("review_time",)).select(
             weekly_window().start.alias("window_start"), "category", "review_text"
         )
-        delta = C.document_counts(docs, stop=stop, partition=("window_start",))
-        merged = add_counts(counts.read(), delta, ["window_start", "category", "term", "is_doc"], ["count"])
-        counts.commit(merged, batch_id)
+        counts.commit(C.document_counts(docs, stop=stop, partition=("window_start",)), batch_id)
 
     return _start(reviews, state, handle, "windowed_top_terms", available_now)
 
 
+def _window_log(spark: SparkSession, state: str) -> CountLog:
+    keys = ["window_start", "category", "term", "is_doc"]
+    return CountLog(spark, f"{state}/result", WINDOW_COUNTS_SCHEMA, keys, ["count"])
+
+
 def read_windowed_top_terms(spark: SparkSession, state: str, k: int = 75) -> DataFrame:
-    stored = VersionedTable(spark, f"{state}/result", WINDOW_COUNTS_SCHEMA).read()
+    stored = _window_log(spark, state).read()
     return S.select_terms(stored, k=k, partition=("window_start",))
