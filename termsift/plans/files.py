@@ -176,8 +176,16 @@ def term_occurrence_counts(
 
 
 def file_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``category, rank, term, chi2``: the main ranking from landed lines."""
-    counts, _ = file_counts(spark, tables_dir)
+    """``category, rank, term, chi2``: the main ranking from landed lines.
+
+    The result is returned unevaluated, so malformed lines are counted by a
+    named observed metric, ``bad_records``, that Spark reports to query
+    execution listeners when the ranking is computed.
+    """
+    classified = classified_lines(spark, tables_dir).observe(
+        "bad_records", F.count_if(F.col("status") == MALFORMED).alias("bad_records")
+    )
+    counts = C.document_counts(file_documents(classified), stop=read_stop_list(spark, tables_dir))
     return S.select_terms(counts, k=K)
 
 
