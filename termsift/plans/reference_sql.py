@@ -298,3 +298,16 @@ SELECT CAST(month AS DATE) AS month, label AS category, rank::BIGINT AS rank, te
 )
 
 LOAD_STOP_LIST = "WITH " + _STOP + "\nSELECT word FROM stop WHERE word <> ''"
+
+LABEL_VARIANTS = (
+    f"""WITH per_label AS (
+  SELECT category AS label, count(*) AS documents FROM reviews
+  WHERE category IS NOT NULL AND review_text IS NOT NULL AND category <> '' AND review_text <> ''
+  GROUP BY category
+),
+keyed AS (
+  SELECT {_lower(f"regexp_replace(label, '{_EDGE_SPACE}', '', 'g')")} AS label_key, label, documents FROM per_label
+)
+SELECT label_key, label, documents::BIGINT AS documents, variants::BIGINT AS variants
+FROM (SELECT *, count(*) OVER (PARTITION BY label_key) AS variants FROM keyed) WHERE variants > 1"""
+)

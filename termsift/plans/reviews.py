@@ -345,3 +345,22 @@ def load_stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     from termsift.sources.stop_list import load_stop_list as normalize
 
     return normalize(read_table(spark, tables_dir, "stop_words", ["word"], spread=False))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``label_key, label, documents, variants``: labels that differ only in case or white space.
+
+    Labels compare exactly, so " Books", "books" and "Books" are scored as
+    three categories and split each other's counts. Every label of a document
+    is keyed by its stripped, lower-cased form; keys with more than one
+    spelling are reported, one row per spelling, with its document count and
+    the number of spellings of its key.
+    """
+    from pyspark.sql import Window
+
+    from termsift.sources.stop_list import normalize_word
+
+    per_label = review_docs(spark, tables_dir).groupBy("category").agg(F.count(F.lit(1)).alias("documents"))
+    keyed = per_label.select(normalize_word("category").alias("label_key"), F.col("category").alias("label"), "documents")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("label_key"))
+    return keyed.withColumn("variants", spellings).where(F.col("variants") > 1)
