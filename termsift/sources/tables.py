@@ -34,7 +34,13 @@ def read_table(
     if columns:
         df = df.select(*columns)
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            planned = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a JVM-side context (Spark Connect) cannot report
+            # planned partitions; the scan is used as it is.
+            return df
+        if planned < target:
             df = df.repartition(target)
     return df
