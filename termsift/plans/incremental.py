@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -77,12 +77,17 @@ def merge_landings(
     stop: StopList,
     state_dir: str,
     max_landings: int | None = None,
+    landings_per_merge: int = 1,
 ) -> DataFrame:
     """Merge every landing of ``lines`` not yet in the ledger, oldest first.
 
     ``lines`` has ``value`` and ``loaded_at``. ``max_landings`` stops after that
-    many merges (a later call resumes at the first unmerged landing). Returns
-    the stored table after the last committed merge.
+    many landings (a later call resumes at the first unmerged one).
+    ``landings_per_merge`` merges that many consecutive landings with one
+    rewrite of the stored table, for catching up on a backlog; each landing
+    still gets its own ledger row with its malformed-line count, and the
+    stored table after the last landing is the same. Returns the stored table
+    after the last committed merge.
     """
     spark = lines.sparkSession
     ledger = read_ledger(spark, state_dir)
@@ -96,27 +101,37 @@ def merge_landings(
     )
     if max_landings is not None:
         pending = pending.limit(max_landings)
+    times = [row["loaded_at"] for row in pending.collect()]
+    step = max(1, landings_per_merge)
     version = int(done)
-    for row in pending.collect():
-        landing = lines.where(F.col("loaded_at") == F.lit(row["loaded_at"]))
-        classified = classify_lines(landing)
-        obs = Observation(f"landing_{version + 1}")
-        observed = classified.observe(obs, F.count_if(F.col("status") == MALFORMED).alias("malformed"))
-        delta = C.count_table(C.document_counts(file_documents(observed), stop=stop))
+    for start in range(0, len(times), step):
+        chunk = times[start : start + step]
+        classified = classify_lines(lines.where(F.col("loaded_at").isin(chunk))).persist()
+        malformed = {
+            r["loaded_at"]: int(r["malformed"])
+            for r in classified.groupBy("loaded_at")
+            .agg(F.count_if(F.col("status") == MALFORMED).alias("malformed"))
+            .collect()
+        }
+        delta = C.count_table(C.document_counts(file_documents(classified), stop=stop))
         merged = merge_counts(current_table(spark, state_dir, version), delta)
         target = f"{state_dir}/table/v{version + 1:08d}-{uuid.uuid4().hex}"
         merged.write.parquet(target)
-        malformed = int(obs.get.get("malformed", 0))
-        spark.createDataFrame([(row["loaded_at"], version + 1, malformed, target)], LEDGER_SCHEMA).coalesce(
-            1
-        ).write.mode("append").parquet(f"{state_dir}/ledger")
+        classified.unpersist()
+        records = [(t, version + 1, malformed.get(t, 0), target) for t in chunk]
+        spark.createDataFrame(records, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger")
         version += 1
-        log.info("merged landing %s as version %d (%d malformed lines)", row["loaded_at"], version, malformed)
+        for t in chunk:
+            log.info("merged landing %s as version %d (%d malformed lines)", t, version, malformed.get(t, 0))
     return current_table(spark, state_dir, version)
 
 
 def incremental_count_table(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_landings: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_landings: int | None = None,
+    landings_per_merge: int = 1,
 ) -> DataFrame:
     """The stored count table after merging every landing of ``review_lines``."""
     from termsift.plans.files import read_lines
@@ -124,4 +139,4 @@ def incremental_count_table(
 
     state = state_dir or run_dir(spark, "incremental_count_table")
     lines = read_lines(spark, tables_dir, ("loaded_at",))
-    return merge_landings(lines, read_stop_list(spark, tables_dir), state, max_landings)
+    return merge_landings(lines, read_stop_list(spark, tables_dir), state, max_landings, landings_per_merge)

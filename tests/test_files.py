@@ -97,6 +97,10 @@ def test_incremental_equals_full_table(spark, folder, out_dir):
     assert sorted(map(key, resumed.collect())) == full
     again = incremental.incremental_count_table(spark, folder, state)
     assert sorted(map(key, again.collect())) == full
+    batched = incremental.incremental_count_table(spark, folder, f"{out_dir}/batched", landings_per_merge=3)
+    assert sorted(map(key, batched.collect())) == full
+    ledger = incremental.read_ledger(spark, f"{out_dir}/batched").collect()
+    assert len(ledger) == len({r["loaded_at"] for r in ledger}) and sum(r["malformed"] for r in ledger) > 0
 
 
 def test_count_table_laws(spark, folder, out_dir):
