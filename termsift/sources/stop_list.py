@@ -1,10 +1,12 @@
 """Stop lists: load, normalize and decide how to apply them.
 
-A stop list is usually a few hundred words. It is applied inline, as a hashed
-``InSet`` inside the tokenizer expression, when its normalized size is at most
-``max_inline`` words; the size is checked by reading at most ``max_inline + 1``
-rows. A larger list stays a DataFrame and is applied with an anti join on the
-aggregated (term, label) counts, never on the raw token stream.
+A stop list is usually a few hundred words. It is applied inline, as one
+constant array inside the tokenizer expression (hash-set lookups), when its
+normalized size is at most ``max_inline`` words: 10,000 by default, so the
+literal stays small in every serialized task. The size is checked by reading
+at most ``max_inline + 1`` rows. A larger list stays a DataFrame and is applied
+with an anti join on the aggregated (term, label) counts, never on the raw
+token stream.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.strip() sees it.
 _EDGE_SPACE = r"^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$"
 
-DEFAULT_MAX_INLINE = 100_000
+DEFAULT_MAX_INLINE = 10_000
 
 
 def normalize_word(word: str | Column) -> Column:
