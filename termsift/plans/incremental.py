@@ -30,6 +30,7 @@ from termsift.functions.json_lines import MALFORMED
 from termsift.operators import counts as C
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.sources.stop_list import StopList
+from termsift.streaming.store import path_exists
 from termsift.workspace import run_dir
 
 log = logging.getLogger(__name__)
@@ -46,15 +47,9 @@ LEDGER_SCHEMA = StructType(
 EMPTY_TABLE_SCHEMA = "kind string, term string, category string, count bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/ledger"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
