@@ -18,6 +18,7 @@ State folders:
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,15 @@ def read_landed(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def _query_name(name: str) -> str:
+    """A name unique to this run: Spark refuses two active queries with one name."""
+    return f"termsift_{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _start(stream: DataFrame, state: str, handle, name: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.queryName(name).start()
+    return writer.queryName(_query_name(name)).start()
 
 
 # Count tables ---------------------------------------------------------------
@@ -205,7 +211,7 @@ def line_status_stream(lines: DataFrame, state: str, available_now: bool = True)
         per_day.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", f"{state}/checkpoint")
-        .queryName("line_status")
+        .queryName(_query_name("line_status"))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -287,7 +293,7 @@ def windowed_doc_counts_stream(reviews: DataFrame, state: str, available_now: bo
         per_week.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", f"{state}/checkpoint")
-        .queryName("windowed_doc_counts")
+        .queryName(_query_name("windowed_doc_counts"))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
