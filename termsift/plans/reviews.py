@@ -36,7 +36,7 @@ _STOP_LISTS: dict[tuple, StopList] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Sizes and modification times of the files under ``path``."""
+    """Paths, sizes and modification times of the files under ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

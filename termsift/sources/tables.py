@@ -8,13 +8,30 @@ pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# A spread scan gets at most one partition per this many bytes of stored input.
+MIN_SPLIT_BYTES = 256 << 10
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from one listing of the file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    total = 0
+    while files.hasNext():
+        total += files.next().getLen()
+    return total
+
+
 def read_table(
     spark: SparkSession,
     tables_dir: str,
@@ -27,16 +44,22 @@ def read_table(
     A large input arrives as many files and row groups and scans in parallel as
     it is. A small file written as a single row group scans as one task, which
     would tokenize every text in one core; such a scan is round-robin
-    repartitioned to the default parallelism. The check reads only the planned
-    partition count, no data.
+    repartitioned to the default parallelism, but to no more than one
+    partition per ``MIN_SPLIT_BYTES`` of stored input, so a medium table is not
+    cut into thousands of tiny tasks on a large cluster. The check reads only
+    the planned partition count and a file listing, no data.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
     if columns:
         df = df.select(*columns)
     if spread:
         try:
-            target = spark.sparkContext.defaultParallelism
             planned = df.rdd.getNumPartitions()
+            target = min(
+                spark.sparkContext.defaultParallelism,
+                max(1, math.ceil(stored_bytes(spark, path) / MIN_SPLIT_BYTES)),
+            )
         except Exception:
             # Sessions without a JVM-side context (Spark Connect) cannot report
             # planned partitions; the scan is used as it is.
