@@ -35,30 +35,17 @@ def utc_month(ts):
 _STOP_LISTS: dict[tuple, StopList] = {}
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Paths, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        f = files.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def read_stop_list(spark: SparkSession, tables_dir: str) -> StopList:
     """The normalized stop list of ``stop_words``, inlined when small.
 
     An inlined list is kept per session and re-read when the files change, so
     jobs do not each run a small job to load the same words.
     """
-    from termsift.sources.tables import table_path
+    from termsift.sources.tables import list_files, table_path
 
     path = table_path(tables_dir, "stop_words")
     try:
-        key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
+        key = (spark.sparkContext.applicationId, path, tuple(sorted(list_files(spark, path))))
     except Exception:
         key = None
     if key is not None and key in _STOP_LISTS:

@@ -20,16 +20,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from one listing of the file system."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(path, size, modification time)`` of every file under ``path``, from one listing."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = fs.listFiles(p, True)
-    total = 0
+    out = []
     while files.hasNext():
-        total += files.next().getLen()
-    return total
+        f = files.next()
+        out.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
+    return out
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    return sum(size for _, size, _ in list_files(spark, path))
 
 
 def read_table(
