@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsift.llm import bpe, language_id, packing, placement, simhash, vector_search
+from termsift.llm import bpe, language_id, line_dedup, packing, placement, quality, repeats, simhash, vector_search, warc
 from termsift.llm.tokenizer_files import tokenizer_path
 from termsift.sources.tables import table_path
+from termsift.workspace import run_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 SEQUENCE_TOKENS = 2048
@@ -53,3 +54,29 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_VOCABULARY), capacity=SEQUENCE_TOKENS)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives, normalised to one member a record and read back."""
+    folder = run_dir(spark, "page_archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), f"{folder}/captured")
+    warc.normalise(spark, f"{folder}/captured", f"{folder}/normalised")
+    return warc.read_records(spark, f"{folder}/normalised")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether it is kept."""
+    documents = _table(spark, tables_dir, "documents")
+    judged = quality.judge(documents.select("doc_id", "text", "lang"), drop_text=True)
+    return judged.select("doc_id", "quality.*")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut of passages of 50 bytes or more that an earlier one holds."""
+    return repeats.cut_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's line counts and the digest of its text without repeated lines."""
+    kept = line_dedup.deduplicate_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
