@@ -47,9 +47,8 @@ def piece_hashes(raw: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every ANCHOR-byte piece, from hashes of 8 bytes each."""
     if len(raw) < ANCHOR:
         return np.zeros(0, np.uint64)
-    eight = np.zeros(len(raw) - 7, np.uint64)
-    for i in range(8):
-        eight |= raw[i : len(raw) - 7 + i].astype(np.uint64) << np.uint64(8 * i)
+    # The eight bytes from every place on, read as one number.
+    eight = np.ndarray(len(raw) - 7, "<u8", np.ascontiguousarray(raw), strides=(1,)).astype(np.uint64)
     count = len(raw) - ANCHOR + 1
     h = np.zeros(count, np.uint64)
     for at in range(0, ANCHOR, 8):
@@ -155,7 +154,7 @@ def _send_contexts(rows: pa.Table, masks: pa.Table, text_col: str, buckets: int)
                 text = raw[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
                 out.append((
                     bucket, rows["_home"][0].as_py(), text.tobytes(), sizes.astype(np.uint32).tobytes(), short[runs].tobytes(),
-                    doc.astype(np.uint32).tobytes(), ids[doc].tobytes(), (starts - begins[doc]).tobytes(),
+                    doc.astype(np.uint32).tobytes(), ids[doc].tobytes(), (starts - begins[doc]).astype(np.uint32).tobytes(),
                 ))
     kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 6
     return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 8, kinds)], names)
@@ -201,25 +200,26 @@ def merge_transforms(shards: list[np.ndarray], strings: list[int], depth: int) -
     offsets = np.cumsum([0] + [len(s) for s in shards])
     before = np.concatenate(shards)
     # The row of the suffix that is one character longer.
-    longer = np.empty(len(before), np.int64)
+    longer = np.empty(len(before), np.int32)
     for shard, at in zip(shards, offsets):
         longer[at + np.argsort(shard, kind="stable")] = at + np.arange(len(shard))
     terminators = np.concatenate([np.arange(end - n, end) for end, n in zip(offsets[1:], strings)])
-    rows, total = np.arange(len(before)), len(before) - len(terminators)
-    common = np.full(len(before), depth)
+    rows, total = np.arange(len(before), dtype=np.int32), len(before) - len(terminators)
+    common = np.full(len(before), depth, np.int32)
     common[0] = 0
-    block = np.zeros(len(before), np.int64)
+    block = np.zeros(len(before), np.int32)
     for length in range(depth):
         char = before[rows]
         order = np.argsort(char, kind="stable")
         rows = longer[rows[order]]
         rows[total:] = terminators
         parted = np.ones(len(rows), bool)
-        parted[1:total] = (np.diff(char[order][:total].astype(np.int32)) != 0) | (np.diff(block[order][:total]) != 0)
+        char, block = char[order[:total]], block[order[:total]]
+        parted[1:total] = (char[1:] != char[:-1]) | (block[1:] != block[:-1])
         common[parted & (common == depth)] = length
         if parted.all():
             break
-        block = np.cumsum(parted)
+        block = np.cumsum(parted, dtype=np.int32)
     return rows, common
 
 
@@ -252,7 +252,7 @@ def _find_spans(rows: pa.Table) -> pa.Table:
     anchors, row_ends = _joined(rows["anchors"], np.uint32)
     docs, _ = _joined(rows["docs"], np.uint32)
     ids, _ = _joined(rows["ids"], np.int64)
-    starts, _ = _joined(rows["starts"], np.int64)
+    starts = _joined(rows["starts"], np.uint32)[0].astype(np.int64)
     text = b"".join(t.as_py() for t in rows["text"])
     # Equal contexts count once, with the smallest id that has them.
     known: dict[bytes, int] = {}
