@@ -68,6 +68,18 @@ def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _number_as_written(value: Column, number: Column, name: str) -> Column:
+    """The spelling of a numeric field, so that 7 and 7.0 stay two labels; null for other types.
+
+    Of several numbers behind the name, such as in nested objects, the last one
+    with the parsed value counts.
+    """
+    space = r"[ \t\r\n]*"
+    spellings = F.regexp_extract_all(value, F.lit(rf'"\Q{name}\E"{space}:{space}(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    parsed = F.try_variant_get(number, "$", "double")
+    return F.try_element_at(F.filter(spellings, lambda s: s.try_cast("double") == parsed), F.lit(-1))
+
+
 def line_fields(
     value: Column,
     parsed: Column,
@@ -91,7 +103,7 @@ def line_fields(
     label = (
         F.when(label_v.isNull() | (label_type == "VOID"), F.lit(None).cast("string"))
         .when(label_type == "STRING", F.try_variant_get(label_v, "$", "string"))
-        .otherwise(F.to_json(label_v))
+        .otherwise(F.coalesce(_number_as_written(value, label_v, label_field), F.to_json(label_v)))
     )
     text = F.when(text_type == "STRING", F.try_variant_get(text_v, "$", "string"))
     complete = label.isNotNull() & (label != "") & text.isNotNull() & (text != "")

@@ -26,12 +26,12 @@ def category_profiles(ranked: DataFrame, label: str = "category", max_vocabulary
 
 
 def cluster_categories(
-    ranked: DataFrame, label: str = "category", k: int | None = None, seed: int = 7, max_iter: int = 20
+    ranked: DataFrame, label: str = "category", k: int | None = None, seed: int = 7
 ) -> DataFrame:
     """``label, cluster``: k-means with cosine distance on the term profiles.
 
-    Assignments are iterated until no centre moves (Spark ML's k-means), up
-    to ``max_iter`` rounds. ``k`` defaults to about the square root of half
+    Assignments are iterated until no centre moves (Spark ML's k-means).
+    ``k`` defaults to about the square root of half
     the number of labels.
     """
     profiles = category_profiles(ranked, label)
@@ -41,7 +41,7 @@ def cluster_categories(
     clusters = k or max(1, round((n_labels / 2) ** 0.5))
     clusters = min(clusters, n_labels)
     model = KMeans(
-        k=clusters, seed=seed, maxIter=max_iter, tol=1e-6, distanceMeasure="cosine", featuresCol="features",
+        k=clusters, seed=seed, maxIter=2**31 - 1, tol=1e-6, distanceMeasure="cosine", featuresCol="features",
         predictionCol="cluster",
     ).fit(profiles)
     return model.transform(profiles).select(label, F.col("cluster").cast("int").alias("cluster"))

@@ -3,8 +3,8 @@
 The input is ``review_lines``: one row per line of a landed file, with its
 ``file_name``, ``line_no``, the raw ``value`` and the landing time
 ``loaded_at``. Lines are classified once (kept, incomplete, malformed; see
-:mod:`termsift.functions.json_lines`), and malformed lines are counted as bad
-records through a Spark ``Observation`` as the data is processed.
+:mod:`termsift.functions.json_lines`), and the number of
+malformed lines is stored with every job's output.
 
 Jobs that store results write under ``output_dir`` or, when it is not given,
 under a fresh folder below the session's ``spark.checkpoint.dir``.
@@ -25,28 +25,31 @@ from termsift.operators import scoring as S
 from termsift.operators.ingest import classify_lines, fail_on_malformed, file_documents
 from termsift.plans.reviews import K, read_stop_list
 from termsift.sinks.writers import write_count_table, write_report_text, write_table
-from termsift.sources.stop_list import EMPTY, StopList
+from termsift.sources.review_files import read_review_files
+from termsift.sources.stop_list import EMPTY, StopList, stop_list
 from termsift.sources.tables import read_table
 from termsift.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
 LINE_KEYS = ("line_id", "file_name", "line_no")
+STORED_LINES = "line_id bigint, file_name string, line_no bigint, category string, review_text string, value string, status string"
 
 
 def read_lines(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return read_table(spark, tables_dir, "review_lines", [*LINE_KEYS, "value", *extra])
 
 
-def bad_record_metric(df: DataFrame, name: str = "bad_records") -> tuple[DataFrame, Observation]:
-    """Count malformed lines as the rows flow past, without a second pass."""
-    obs = Observation(name)
-    return df.observe(obs, F.count_if(F.col("status") == MALFORMED).alias("bad_records")), obs
+def store_bad_records(classified: DataFrame, out: str) -> int:
+    """Count the malformed lines, store the count in ``<out>/bad_records.json`` and return it.
 
-
-def _log_bad_records(obs: Observation, job: str) -> int:
-    bad = int(obs.get.get("bad_records", 0))
-    log.info("%s: %d malformed lines skipped", job, bad)
+    The count has a pass of its own: a metric observed on the main pass is lost
+    when Spark finds that no line is kept and drops that part of the plan.
+    """
+    counted = classified.agg(F.count_if(F.col("status") == MALFORMED).alias("bad_records"))
+    bad = int(counted.first()["bad_records"])
+    counted.sparkSession.range(1).select(F.lit(bad).alias("bad_records")).write.json(f"{out}/bad_records.json")
+    log.info("%s: %d malformed lines skipped", out, bad)
     return bad
 
 
@@ -75,8 +78,8 @@ def ingest_review_files(
     """
     out = run_dir(spark, "ingest_review_files", output_dir)
     classified = classified_lines(spark, tables_dir, on_error)
-    obs = Observation("ingest_review_files")
     status = F.col("status")
+    obs = Observation("ingest_review_files")
     observed = classified.observe(
         obs,
         F.count_if(status == KEPT).alias("kept"),
@@ -99,12 +102,17 @@ def ingest_review_files(
 
 def ingested_reviews(spark: SparkSession, out: str) -> DataFrame:
     """The review table of an ingest run."""
-    return spark.read.parquet(f"{out}/lines/status={KEPT}").select(*LINE_KEYS, "category", "review_text")
+    return _stored_lines(spark, out, KEPT).select(*LINE_KEYS, "category", "review_text")
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """The malformed lines of an ingest run: keys and raw value."""
-    return spark.read.parquet(f"{out}/lines/status={MALFORMED}").select(*LINE_KEYS, "value")
+    return _stored_lines(spark, out, MALFORMED).select(*LINE_KEYS, "value")
+
+
+def _stored_lines(spark: SparkSession, out: str, status: str) -> DataFrame:
+    """Lines of one status; a status that no line has gives no rows."""
+    return spark.read.schema(STORED_LINES).parquet(f"{out}/lines").where(F.col("status") == status)
 
 
 def line_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,20 +147,20 @@ def file_counts(
     profile: str = "standard",
     stop: StopList | None = None,
     keep_empty: bool = False,
-) -> tuple[DataFrame, Observation]:
-    """Document counts from the landed lines, with the bad-record observation."""
-    observed, obs = bad_record_metric(classified_lines(spark, tables_dir))
-    docs = file_documents(observed, keep_empty)
+) -> tuple[DataFrame, DataFrame]:
+    """Document counts from the landed lines, and the classified lines."""
+    classified = classified_lines(spark, tables_dir)
+    docs = file_documents(classified, keep_empty)
     sl = read_stop_list(spark, tables_dir) if stop is None else stop
-    return C.document_counts(docs, "category", "review_text", profile, sl), obs
+    return C.document_counts(docs, "category", "review_text", profile, sl), classified
 
 
 def document_count_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four-kind document count table of the landed lines and return it."""
-    counts, obs = file_counts(spark, tables_dir)
+    counts, classified = file_counts(spark, tables_dir)
     out = run_dir(spark, "document_count_table", output_dir)
     stored = write_count_table(C.count_table(counts), f"{out}/count_table")
-    _log_bad_records(obs, "document_count_table")
+    store_bad_records(classified, out)
     return stored
 
 
@@ -163,12 +171,12 @@ def term_occurrence_counts(
 
     No stop list and no minimum length; repeats within a review count.
     """
-    observed, obs = bad_record_metric(classified_lines(spark, tables_dir, on_error))
-    docs = file_documents(observed, keep_empty=True)
+    classified = classified_lines(spark, tables_dir, on_error)
+    docs = file_documents(classified, keep_empty=True)
     tf = C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY)
     out = run_dir(spark, "term_occurrence_counts", output_dir)
     stored = write_table(tf, f"{out}/term_occurrences")
-    _log_bad_records(obs, "term_occurrence_counts")
+    store_bad_records(classified, out)
     return stored
 
 
@@ -189,8 +197,9 @@ def file_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.select_terms(counts, k=K)
 
 
-def _write_report(spark: SparkSession, job: str, lines: DataFrame, output_dir: str | None) -> DataFrame:
+def _write_report(spark: SparkSession, job: str, lines: DataFrame, classified: DataFrame, output_dir: str | None) -> DataFrame:
     out = run_dir(spark, job, output_dir)
+    store_bad_records(classified, out)
     stored = write_table(lines, f"{out}/lines")
     write_report_text(stored, f"{out}/report.txt")
     return stored
@@ -198,28 +207,36 @@ def _write_report(spark: SparkSession, job: str, lines: DataFrame, output_dir: s
 
 def chi_square_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """``line_no, line``: the chi-square report of the landed lines, also written as one text file."""
-    counts, obs = file_counts(spark, tables_dir)
-    stored = _write_report(spark, "chi_square_report", R.report_lines(S.select_terms(counts, k=K)), output_dir)
-    _log_bad_records(obs, "chi_square_report")
-    return stored
+    counts, classified = file_counts(spark, tables_dir)
+    return _write_report(spark, "chi_square_report", R.report_lines(S.select_terms(counts, k=K)), classified, output_dir)
 
 
 def chi_square_report_as_written(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report with literal settings: space-and-tab tokens keeping backslashes, no stop
     list, empty fields kept, and d = n - (a - b - c). Line breaks inside terms stay raw in
     the rows and are escaped in the text file."""
-    counts, obs = file_counts(spark, tables_dir, "space_tab_keep_backslash", EMPTY, keep_empty=True)
+    counts, classified = file_counts(spark, tables_dir, "space_tab_keep_backslash", EMPTY, keep_empty=True)
     ranked = S.select_terms(counts, k=K, d_formula="as_written")
-    stored = _write_report(spark, "chi_square_report_as_written", R.report_lines(ranked), output_dir)
-    _log_bad_records(obs, "chi_square_report_as_written")
-    return stored
+    return _write_report(spark, "chi_square_report_as_written", R.report_lines(ranked), classified, output_dir)
 
 
 def report_from_count_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, store the count table, then score and report from the stored table alone."""
     out = run_dir(spark, "report_from_count_table", output_dir)
-    counts, obs = file_counts(spark, tables_dir)
+    counts, classified = file_counts(spark, tables_dir)
     stored_counts = write_count_table(C.count_table(counts), f"{out}/count_table")
-    _log_bad_records(obs, "report_from_count_table")
     ranked = S.select_terms(C.counts_from_count_table(stored_counts), k=K)
-    return _write_report(spark, "report_from_count_table", R.report_lines(ranked), out)
+    return _write_report(spark, "report_from_count_table", R.report_lines(ranked), classified, out)
+
+
+def raw_file_report(spark: SparkSession, review_files: str, stop_file: str, output_dir: str | None = None) -> DataFrame:
+    """``line_no, line``: the chi-square report of JSON-lines files with a text stop list.
+
+    ``review_files`` is a folder of files with a review on each line, ``stop_file``
+    a file or folder with a word on each line. The report is also written as one
+    text file, next to the number of malformed lines.
+    """
+    classified = classify_lines(read_review_files(spark, review_files))
+    stop = stop_list(spark.read.option("lineSep", "\n").text(stop_file), "value")
+    counts = C.document_counts(file_documents(classified), stop=stop)
+    return _write_report(spark, "raw_file_report", R.report_lines(S.select_terms(counts, k=K)), classified, output_dir)

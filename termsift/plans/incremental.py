@@ -56,7 +56,7 @@ def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_table(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
     if version == 0:
-        return spark.createDataFrame([], EMPTY_TABLE_SCHEMA)
+        return spark.createDataFrame([("total", None, None, 0)], EMPTY_TABLE_SCHEMA)
     row = read_ledger(spark, state_dir).where(F.col("version") == version).select("path").first()
     return spark.read.parquet(row["path"])
 

@@ -174,6 +174,8 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     sl = read_stop_list(spark, tables_dir)
     docs = review_docs(spark, tables_dir)
+    if sl.table is not None:
+        return _profile_with_stop_table(docs, sl)
     toks = docs.select("category", without_stop_words(tokens("review_text"), sl.inline or ()).alias("toks"))
     entry = F.struct
     rows = F.concat(
@@ -195,8 +197,6 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_pair = exploded.groupBy("category", "term").agg(
         F.count(F.lit(1)).alias("c"), F.sum("occ").alias("occ"), F.sum("empty").alias("empty")
     )
-    if sl.table is not None:
-        per_pair = sl.remove_from(per_pair)
     is_marker = F.col("term").isNull()
     return per_pair.groupBy("category").agg(
         F.sum(F.when(is_marker, F.col("c"))).cast("bigint").alias("documents"),
@@ -206,6 +206,32 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _profile_with_stop_table(docs: DataFrame, sl: StopList) -> DataFrame:
+    """The same profile when the stop list is too long to inline: tokens are joined to it."""
+    from termsift.functions.text import tokens
+
+    numbered = docs.withColumn("doc", F.monotonically_increasing_id())
+    exploded = numbered.select("category", "doc", F.explode(tokens("review_text")).alias("term"))
+    counted = exploded.groupBy("category", "doc", "term").agg(F.count(F.lit(1)).alias("tf"))
+    per_doc = sl.remove_from(counted)
+    words = per_doc.groupBy("category").agg(
+        F.count_distinct("doc").alias("filled"), F.count_distinct("term").alias("terms"), F.sum("tf").alias("tf")
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        docs.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .join(words, "category", "left")
+        .select(
+            "category",
+            "documents",
+            (F.col("documents") - F.coalesce("filled", zero)).alias("empty_documents"),
+            F.coalesce("terms", zero).alias("distinct_terms"),
+            F.coalesce("tf", zero).alias("occurrences"),
+        )
+    )
+
+
 # Scores and rankings ---------------------------------------------------------
 
 

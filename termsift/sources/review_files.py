@@ -2,11 +2,12 @@
 
 Each line of each file becomes one row: ``file_name`` (the file's path),
 ``line_id`` (unique per line within one read) and ``value`` (the line without
-its ``\\n``). Lines are split on ``\\n`` only, so a ``\\r`` before it stays
-in the value, where JSON treats it as white space. Spark's text reader drops a
-UTF-8 byte-order mark at the very start of a file, so such a first line is read
-(and classified) without it. Classification and parsing happen later, on the
-column (see :mod:`termsift.operators.ingest`).
+its ``\\n``). Lines are split on ``\\n`` only, so a ``\\r`` before it stays in the
+value, where JSON treats it as white space. Spark's text reader drops a UTF-8
+byte-order mark at the start of a file; it shows as bytes of the file that no
+line has, and is put back, since it makes the first line malformed.
+Classification and parsing happen later, on the column (see
+:mod:`termsift.operators.ingest`).
 """
 
 from __future__ import annotations
@@ -18,9 +19,20 @@ from pyspark.sql import functions as F
 def read_review_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name, line_id, value``: one row per line of the files under ``path``."""
     paths = [path] if isinstance(path, str) else list(path)
-    lines = spark.read.option("lineSep", "\n").text(paths)
-    return lines.select(
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value"),
+        F.col("_metadata.file_size").alias("size"),
+        (F.col("_metadata.file_block_start") == 0).alias("first_block"),
     )
+    # Each line and its line feed; the last line feed of a file may be missing.
+    unread = F.max("size") - F.sum(F.octet_length("value") + 1)
+    marked = (
+        lines.groupBy("file_name")
+        .agg(unread.alias("unread"), F.min(F.when(F.col("first_block"), F.col("line_id"))).alias("line_id"))
+        .where("unread >= 2")
+        .select("line_id", F.lit("\ufeff").alias("mark"))
+    )
+    value = F.concat(F.coalesce("mark", F.lit("")), "value").alias("value")
+    return lines.join(marked, "line_id", "left").select("file_name", "line_id", value)

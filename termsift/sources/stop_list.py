@@ -40,7 +40,7 @@ def load_stop_list(lines: DataFrame, word_col: str = "word") -> DataFrame:
 
 def read_stop_list_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain-text stop list, one word per line, into ``word`` rows."""
-    return load_stop_list(spark.read.text(path).withColumnRenamed("value", "word"))
+    return load_stop_list(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "word"))
 
 
 @dataclass(frozen=True)

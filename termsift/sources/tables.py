@@ -43,7 +43,7 @@ def read_table(
     tables_dir: str,
     name: str,
     columns: list[str] | tuple[str, ...] | None = None,
-    spread: bool = True,
+    spread: bool = False,
 ) -> DataFrame:
     """Scan a table, optionally spreading an under-split scan over the cluster.
 
@@ -53,7 +53,8 @@ def read_table(
     repartitioned to the default parallelism, but to no more than one
     partition per ``MIN_SPLIT_BYTES`` of stored input, so a medium table is not
     cut into thousands of tiny tasks on a large cluster. The check reads only
-    the planned partition count and a file listing, no data.
+    the planned partition count and a file listing, no data. Spreading shuffles
+    the selected columns, so it is off unless asked for.
     """
     path = table_path(tables_dir, name)
     df = spark.read.parquet(path)

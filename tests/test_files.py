@@ -1,5 +1,6 @@
 """Jobs over landed JSON lines, checked against plain-Python parsing and tokenizing."""
 
+from datetime import datetime
 import collections
 import json
 import re
@@ -134,3 +135,32 @@ def test_as_written_report_file_keeps_one_line_per_row(spark, folder, out_dir):
         written = fh.read().split("\n")
     assert written[-1] == ""
     assert written[:-1] == [r["line"].replace("\n", "\\n").replace("\r", "\\r") for r in rows]
+
+
+@pytest.mark.parametrize("values", [[], ["not json", "[1]"], ['{"category": "A", "reviewText": "fine hose"}', '{"category": "B", "reviewText": "red cable"}']])
+def test_jobs_survive_nothing_kept_or_nothing_malformed(spark, out_dir, values):
+    """Made-up landings: an empty table, malformed lines only, and clean lines only."""
+    from termsift.plans import incremental
+
+    rows = [(i, "f", i, v, datetime(2024, 1, 1)) for i, v in enumerate(values, 1)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, value string, loaded_at timestamp").write.parquet(f"{out_dir}/review_lines.parquet")
+    spark.createDataFrame([(1, "the")], "line_no long, word string").write.parquet(f"{out_dir}/stop_words.parquet")
+    kept = sum(v.startswith("{") for v in values)
+    assert files.ingest_review_files(spark, out_dir, f"{out_dir}/in").count() == kept
+    for job in (files.document_count_table, incremental.incremental_count_table):
+        total = [r["count"] for r in job(spark, out_dir).collect() if r["kind"] == "total"]
+        assert total == [kept]
+    assert files.term_occurrence_counts(spark, out_dir).count() == 2 * kept
+    for job in (files.chi_square_report, files.chi_square_report_as_written, files.report_from_count_table):
+        lines = [r["line"] for r in job(spark, out_dir, f"{out_dir}/{job.__name__}").collect()]
+        assert len(lines) == 1 + kept and (kept or lines == [""])
+        stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(f"{out_dir}/{job.__name__}")
+        assert [r["bad_records"] for r in stored.collect()] == [len(values) - kept]
+
+
+def test_numbers_keep_their_spelling_as_labels(spark):
+    from termsift.operators.ingest import classify_lines
+
+    labels = ["7", "7.0", "7.10", "1e3", "true"]
+    df = spark.createDataFrame([('{"category": %s, "reviewText": "x"}' % v,) for v in labels], "value string")
+    assert [r["category"] for r in classify_lines(df).collect()] == labels

@@ -23,9 +23,10 @@ def test_files_round_trip(spark, out_dir):
     assert lines.count() == 5
     ingested = ingest_lines(lines, keys=("line_id", "file_name"))
     kept = sorted((r["category"], r["review_text"]) for r in ingested.kept.collect())
-    # The reader drops the byte-order mark at the start of b.json, so that line is kept.
-    assert kept == [("Audio", "deep bass"), ("Toys", "bom"), ("Toys", "great puzzle"), ("Toys", "red puzzle")]
-    assert [r["value"] for r in ingested.quarantine.collect()] == ['{"category":"Audio","reviewText":"cut']
+    assert kept == [("Audio", "deep bass"), ("Toys", "great puzzle"), ("Toys", "red puzzle")]
+    # The byte-order mark at the start of b.json belongs to its first line.
+    malformed = ['{"category":"Audio","reviewText":"cut', '\ufeff{"category":"Toys","reviewText":"bom"}']
+    assert sorted(r["value"] for r in ingested.quarantine.collect()) == malformed
     counts = C.count_table(C.document_counts(file_documents(ingested.classified), stop=stop_list([])))
     table = {(r["kind"], r["term"], r["category"]): r["count"] for r in counts.collect()}
-    assert table[("total", None, None)] == 4 and table[("term", "puzzle", None)] == 2
+    assert table[("total", None, None)] == 3 and table[("term", "puzzle", None)] == 2

@@ -29,3 +29,15 @@ def test_table_form_gives_same_counts(spark):
     joined = C.count_table(C.document_counts(docs(spark), stop=stop_list(words, max_inline=1)))
     key = lambda r: (r["kind"], r["term"] or "", r["category"] or "", r["count"])
     assert sorted(map(key, inline.collect())) == sorted(map(key, joined.collect()))
+
+
+def test_profile_is_the_same_for_both_forms_of_the_stop_list(spark, data_root, monkeypatch):
+    from termsift.plans import reviews
+    from termsift.sources.stop_list import StopList
+
+    folder = f"{data_root}/sf0.001"
+    inline = reviews.read_stop_list(spark, folder)
+    table = spark.createDataFrame([(w,) for w in inline.inline], "word string")
+    want = sorted(map(tuple, reviews.corpus_profile(spark, folder).collect()))
+    monkeypatch.setattr(reviews, "read_stop_list", lambda *_: StopList(table=table))
+    assert sorted(map(tuple, reviews.corpus_profile(spark, folder).collect())) == want
