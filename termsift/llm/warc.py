@@ -172,11 +172,13 @@ def normalise(spark: SparkSession, source: str, target: str) -> None:
     left out.
     """
     whole = spark.read.format("binaryFile").load(source).select("path", "content")
-    members = stored(whole.mapInArrow(_members, _MEMBERS), "warc")
+    # Compressed once for the archives and once for the index: that takes less than to move
+    # the members about, and equal input gives equal members.
+    members = whole.mapInArrow(_members, _MEMBERS)
     members.drop("member").write.parquet(f"{target}/index")
     # The text sink copies bytes as they are and ends each row with the zero that is cut here.
     row = F.expr("cast(substring(member, 1, length(member) - 1) as string)").alias("value")
-    ordered = members.repartition("archive").sortWithinPartitions("archive", "record")
+    ordered = members.sortWithinPartitions("archive", "record")
     ordered.select("archive", row).write.partitionBy("archive").option("lineSep", "\0").text(f"{target}/archives")
 
 
