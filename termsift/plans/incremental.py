@@ -1,20 +1,16 @@
-"""Keep a stored document count table current, one landing at a time.
+"""Keep a stored document count table current while review files land and are withdrawn.
 
-A landing is the set of ``review_lines`` rows that share a ``loaded_at``. Each
-landing's count table is merged into the stored table as an upsert: counts of
-existing (kind, term, category) keys are added, new keys are inserted. The
-merge is a union and one hash aggregate, so it needs no join on nullable keys.
+A landing is the set of ``review_lines`` rows that share a ``loaded_at``. State
+lives in one folder:
 
-State lives in one folder:
+``counts/``  the count table as a compacted base plus one small table of changes per merge
+``lines/``   the ids of the lines that each merge counted or took out again
 
-``table/v<N>-<id>``  the count table after the N-th merge (Parquet)
-``ledger/``          one row per merged landing: ``loaded_at, version, malformed, path``
-
-A merge writes a new table folder first and appends its ledger row second;
-the ledger row is the commit. A run that stops in between leaves a folder no
-ledger row names, which is never read; the next run writes a new one. So
-stopping after any landing and restarting, or running again, never counts a
-line twice, and nothing is overwritten or deleted.
+A merge writes its line ids first and its counts second; the commit of the counts
+is the commit of both. Ids that a stopped run left without counts are ignored, so a
+restart, a rerun or lines that show up late in a known landing never count twice
+and are never missed. A merge costs what its own lines cost; the whole table is
+rewritten only when enough changes have piled up.
 """
 
 from __future__ import annotations
@@ -24,47 +20,70 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from termsift.functions.json_lines import MALFORMED
 from termsift.operators import counts as C
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.sources.stop_list import StopList
-from termsift.streaming.store import path_exists
+from termsift.sources.tables import read_table
+from termsift.streaming.store import CountLog, path_exists
 from termsift.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
-KEYS = ("kind", "term", "category")
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("loaded_at", TimestampType(), False),
-        StructField("version", LongType(), False),
-        StructField("malformed", LongType(), False),
-        StructField("path", StringType(), False),
-    ]
-)
-EMPTY_TABLE_SCHEMA = "kind string, term string, category string, count bigint"
+TABLE = "kind string, term string, category string, count bigint"
+MERGED_LINES = "batch bigint, line_id bigint, loaded_at timestamp, malformed boolean, withdrawn boolean"
 
 
-def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = f"{state_dir}/ledger"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+def _counts(spark: SparkSession, state_dir: str) -> CountLog:
+    return CountLog(spark, f"{state_dir}/counts", TABLE, ["kind", "term", "category"], ["count"])
+
+
+def stored_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``kind, term, category, count`` after the last merge; before the first, a total of 0."""
+    stored = _counts(spark, state_dir).read()
+    total = F.col("kind") == "total"
+    no_lines = stored.where(total).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")).select(
+        F.lit("total").alias("kind"), F.lit(None).cast("string").alias("term"), F.lit(None).cast("string").alias("category"), "count"
+    )
+    return stored.where(~total & (F.col("count") != 0)).unionByName(no_lines)
 
 
-def current_table(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
-    if version == 0:
-        return spark.createDataFrame([("total", None, None, 0)], EMPTY_TABLE_SCHEMA)
-    row = read_ledger(spark, state_dir).where(F.col("version") == version).select("path").first()
-    return spark.read.parquet(row["path"])
+def merged_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``line_id, loaded_at, malformed, withdrawn``: one row per line counted, one more if taken out."""
+    path = f"{state_dir}/lines"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MERGED_LINES).drop("batch")
+    committed = _counts(spark, state_dir).commits().select(F.col("batch_id").alias("batch"))
+    return spark.read.schema(MERGED_LINES).parquet(path).join(committed, "batch", "left_semi").drop("batch")
+
+
+def landing_summary(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``loaded_at, lines, malformed`` of every merged landing."""
+    return (
+        merged_lines(spark, state_dir)
+        .where(~F.col("withdrawn"))
+        .groupBy("loaded_at")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed"))
+    )
 
 
-def merge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert ``delta`` into ``stored``: add counts of equal keys, insert new keys."""
-    both = stored.select(*KEYS, "count").unionByName(delta.select(*KEYS, "count"))
-    return both.groupBy(*KEYS).agg(F.sum("count").cast("bigint").alias("count"))
+def _apply(lines: DataFrame, stop: StopList, state_dir: str, withdrawn: bool) -> None:
+    """Add the counts of ``lines`` to the stored table, or take them out."""
+    spark, batch = lines.sparkSession, uuid.uuid4().int >> 65
+    classified = classify_lines(lines).persist()
+    classified.select(
+        F.lit(batch).cast("bigint").alias("batch"),
+        "line_id",
+        "loaded_at",
+        (F.col("status") == MALFORMED).alias("malformed"),
+        F.lit(withdrawn).alias("withdrawn"),
+    ).write.mode("append").parquet(f"{state_dir}/lines")
+    change = C.count_table(C.document_counts(file_documents(classified), stop=stop))
+    if withdrawn:
+        change = change.withColumn("count", -F.col("count"))
+    _counts(spark, state_dir).commit(change, batch)
+    classified.unpersist()
 
 
 def merge_landings(
@@ -72,53 +91,47 @@ def merge_landings(
     stop: StopList,
     state_dir: str,
     max_landings: int | None = None,
-    landings_per_merge: int = 1,
+    landings_per_merge: int | None = None,
 ) -> DataFrame:
-    """Merge every landing of ``lines`` not yet in the ledger, oldest first.
-
-    ``lines`` has ``value`` and ``loaded_at``. ``max_landings`` stops after that
-    many landings (a later call resumes at the first unmerged one).
-    ``landings_per_merge`` merges that many consecutive landings with one
-    rewrite of the stored table, for catching up on a backlog; each landing
-    still gets its own ledger row with its malformed-line count, and the
-    stored table after the last landing is the same. Returns the stored table
-    after the last committed merge.
+    """Count every line not yet merged, oldest landing first, and return the stored table.
+
+    ``lines`` has ``line_id``, ``value`` and ``loaded_at``; lines may be added to it
+    but do not change. ``max_landings`` stops after that many landings; a later call
+    resumes at the first unmerged one. All waiting landings are read in one pass,
+    or ``landings_per_merge`` at a time to commit a long backlog in steps.
     """
     spark = lines.sparkSession
-    ledger = read_ledger(spark, state_dir)
-    done = ledger.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")).first()["v"]
-    # One row per landing time: the list grows with the number of file arrivals, not with lines.
-    pending = (
-        lines.select("loaded_at")
-        .distinct()
-        .join(ledger.select("loaded_at"), "loaded_at", "left_anti")
-        .orderBy("loaded_at")
-    )
-    if max_landings is not None:
-        pending = pending.limit(max_landings)
-    times = [row["loaded_at"] for row in pending.collect()]
-    step = max(1, landings_per_merge)
-    version = int(done)
-    for start in range(0, len(times), step):
-        chunk = times[start : start + step]
-        classified = classify_lines(lines.where(F.col("loaded_at").isin(chunk))).persist()
-        malformed = {
-            r["loaded_at"]: int(r["malformed"])
-            for r in classified.groupBy("loaded_at")
-            .agg(F.count_if(F.col("status") == MALFORMED).alias("malformed"))
-            .collect()
-        }
-        delta = C.count_table(C.document_counts(file_documents(classified), stop=stop))
-        merged = merge_counts(current_table(spark, state_dir, version), delta)
-        target = f"{state_dir}/table/v{version + 1:08d}-{uuid.uuid4().hex}"
-        merged.write.parquet(target)
-        classified.unpersist()
-        records = [(t, version + 1, malformed.get(t, 0), target) for t in chunk]
-        spark.createDataFrame(records, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/ledger")
-        version += 1
-        for t in chunk:
-            log.info("merged landing %s as version %d (%d malformed lines)", t, version, malformed.get(t, 0))
-    return current_table(spark, state_dir, version)
+    arrived = lines.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("arrived"))
+    merged = landing_summary(spark, state_dir).select("loaded_at", F.col("lines").alias("merged"))
+    waiting = arrived.join(merged, "loaded_at", "left").where(F.col("arrived") > F.coalesce("merged", F.lit(0)))
+    waiting = waiting.orderBy("loaded_at").select(F.unix_micros("loaded_at").alias("micros"), "merged")
+    # One row per landing that has something new, not per line.
+    landings = (waiting if max_landings is None else waiting.limit(max_landings)).collect()
+    step = landings_per_merge or max(1, len(landings))
+    for start in range(0, len(landings), step):
+        chunk = landings[start : start + step]
+        new = lines.where(F.col("loaded_at").isin([F.timestamp_micros(F.lit(r["micros"])) for r in chunk]))
+        if any(r["merged"] for r in chunk):
+            new = new.join(merged_lines(spark, state_dir).select("line_id"), "line_id", "left_anti")
+        _apply(new, stop, state_dir, withdrawn=False)
+        log.info("merged %d landings", len(chunk))
+    return stored_table(spark, state_dir)
+
+
+def withdraw_landings(lines: DataFrame, retractions: DataFrame, stop: StopList, state_dir: str) -> DataFrame:
+    """Take the lines of withdrawn files out of the stored table and return it.
+
+    ``retractions`` names landings by ``file_name`` and ``loaded_at``. Only lines
+    that were merged and not taken out before are subtracted, so repeated
+    retractions, and those of landings that never arrived, change nothing.
+    """
+    spark = lines.sparkSession
+    standing = merged_lines(spark, state_dir).groupBy("line_id").agg(F.bool_or("withdrawn").alias("out")).where(~F.col("out"))
+    named = lines.join(retractions.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_semi")
+    gone = named.join(standing.select("line_id"), "line_id", "left_semi")
+    if not gone.isEmpty():
+        _apply(gone, stop, state_dir, withdrawn=True)
+    return stored_table(spark, state_dir)
 
 
 def incremental_count_table(
@@ -126,7 +139,7 @@ def incremental_count_table(
     tables_dir: str,
     state_dir: str | None = None,
     max_landings: int | None = None,
-    landings_per_merge: int = 1,
+    landings_per_merge: int | None = None,
 ) -> DataFrame:
     """The stored count table after merging every landing of ``review_lines``."""
     from termsift.plans.files import read_lines
@@ -135,3 +148,14 @@ def incremental_count_table(
     state = state_dir or run_dir(spark, "incremental_count_table")
     lines = read_lines(spark, tables_dir, ("loaded_at",))
     return merge_landings(lines, read_stop_list(spark, tables_dir), state, max_landings, landings_per_merge)
+
+
+def count_table_after_retractions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored count table without the landings that ``file_retractions`` withdraws."""
+    from termsift.plans.files import read_lines
+    from termsift.plans.reviews import read_stop_list
+
+    state = state_dir or run_dir(spark, "count_table_after_retractions")
+    lines, stop = read_lines(spark, tables_dir, ("loaded_at",)), read_stop_list(spark, tables_dir)
+    merge_landings(lines, stop, state)
+    return withdraw_landings(lines, read_table(spark, tables_dir, "file_retractions", ["file_name", "loaded_at"]), stop, state)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.functions.text import terms
 from termsift.operators import counts as C
 from termsift.operators import report as R
 from termsift.operators import scoring as S
@@ -300,6 +301,41 @@ def top_terms_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.select_terms(review_counts(spark, tables_dir, label="product_id"), label="product_id")
 
 
+def reviewer_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``reviewer_id, rank, term, chi2``: terms that set each reviewer apart from all others.
+
+    Every review with a text counts, with or without a category.
+    """
+    df = read_table(spark, tables_dir, "reviews", ["reviewer_id", "review_text"])
+    counts = C.document_counts(df.where(F.col("review_text") != ""), "reviewer_id", stop=read_stop_list(spark, tables_dir))
+    return S.select_terms(counts, label="reviewer_id")
+
+
+def term_example_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``category, rank, term, review_id, review_text``: a review to read for every selected term.
+
+    It is the review of the category with the most helpful votes among those that
+    use the term, the one with the smallest id among equals. Only selected terms
+    reach the choice, and texts are fetched for the chosen reviews alone.
+    """
+    df = read_table(spark, tables_dir, "reviews", ["review_id", "category", "review_text", "helpful"])
+    docs = labelled_documents(df, keep=("review_id", "helpful"))
+    stop = read_stop_list(spark, tables_dir)
+    selected = S.select_terms(C.document_counts(docs, stop=stop)).select("category", "rank", "term")
+    votes = F.coalesce(F.get("helpful", F.lit(0)).cast("bigint"), F.lit(0))
+    uses = docs.select(
+        "category", "review_id", votes.alias("votes"), F.explode(terms("review_text", "standard", stop.inline or ())).alias("term")
+    )
+    best = (
+        uses.join(selected, ["category", "term"])
+        .groupBy("category", "rank", "term")
+        .agg(F.min(F.struct((-F.col("votes")).alias("fewest"), "review_id")).alias("best"))
+        .select("category", "rank", "term", "best.review_id")
+    )
+    chosen = docs.join(best.select("review_id"), "review_id", "left_semi").dropDuplicates(["review_id"])
+    return best.join(chosen.select("review_id", "review_text"), "review_id").select("category", "rank", "term", "review_id", "review_text")
+
+
 def top_terms_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``month, category, rank, term, chi2``: rankings computed within each UTC calendar month."""
     df = read_table(spark, tables_dir, "reviews", ["category", "review_text", "review_time"])

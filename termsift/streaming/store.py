@@ -140,12 +140,16 @@ class CountLog:
         self.values = values
         self.compact_every = compact_every
 
-    def _rows(self) -> list:
+    def commits(self) -> DataFrame:
+        """The ledger: one row per committed batch and one per compacted base."""
         ledger = f"{self.path}/ledger"
         if not path_exists(self.spark, ledger):
-            return []
+            return self.spark.createDataFrame([], COUNT_LEDGER)
+        return self.spark.read.schema(COUNT_LEDGER).parquet(ledger)
+
+    def _rows(self) -> list:
         # one row per commit: bounded by the number of micro-batches, not by the data
-        return self.spark.read.schema(COUNT_LEDGER).parquet(ledger).collect()
+        return self.commits().collect()
 
     def _record(self, batch_id: int, version: int, path: str, kind: str) -> None:
         self.spark.createDataFrame([(batch_id, version, path, kind)], COUNT_LEDGER).coalesce(1).write.mode(

@@ -7,8 +7,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from termsift.plans import files, incremental
+from termsift.sources.stop_list import EMPTY
 
 SPACE_TAB = re.compile(r"""[()\[\]{}.!?,;:+=\-_"'`~#@&*%€$§/\\ \t\d]+""")
 
@@ -100,8 +102,41 @@ def test_incremental_equals_full_table(spark, folder, out_dir):
     assert sorted(map(key, again.collect())) == full
     batched = incremental.incremental_count_table(spark, folder, f"{out_dir}/batched", landings_per_merge=3)
     assert sorted(map(key, batched.collect())) == full
-    ledger = incremental.read_ledger(spark, f"{out_dir}/batched").collect()
-    assert len(ledger) == len({r["loaded_at"] for r in ledger}) and sum(r["malformed"] for r in ledger) > 0
+    landings = incremental.landing_summary(spark, f"{out_dir}/batched").collect()
+    assert len(landings) == len({r["loaded_at"] for r in landings}) and sum(r["malformed"] for r in landings) > 0
+
+
+LINES = "line_id long, file_name string, line_no long, value string, loaded_at timestamp"
+
+
+def _made_up_lines(spark, ids):
+    """Made-up landings: two days, two files, every fifth line malformed."""
+    value = lambda i: "{" if i % 5 == 0 else '{"category": "%s", "reviewText": "hose number%d"}' % ("AB"[i % 2], i % 3)
+    return spark.createDataFrame([(i, f"f{i % 2}", i, value(i), datetime(2024, 1, 1 + i % 4 // 2)) for i in ids], LINES)
+
+
+def _table_rows(df):
+    return sorted((r["kind"], r["term"] or "", r["category"] or "", r["count"]) for r in df.collect())
+
+
+def test_late_lines_of_a_merged_landing_count_once(spark, out_dir):
+    merge = lambda ids, state: _table_rows(incremental.merge_landings(_made_up_lines(spark, ids), EMPTY, f"{out_dir}/{state}"))
+    whole = merge(range(1, 31), "whole")
+    assert ("total", "", "", 24) in whole
+    merge(range(1, 20), "late")
+    assert merge(range(1, 31), "late") == whole == merge(range(1, 31), "late")
+
+
+def test_withdrawn_landings_leave_the_table_once(spark, out_dir):
+    lines, gone = _made_up_lines(spark, range(1, 31)), (datetime(2024, 1, 1), "f0")
+    kept = lines.where(~((F.col("loaded_at") == F.lit(gone[0])) & (F.col("file_name") == gone[1])))
+    want = _table_rows(incremental.merge_landings(kept, EMPTY, f"{out_dir}/kept"))
+    incremental.merge_landings(lines, EMPTY, f"{out_dir}/all")
+    named = spark.createDataFrame([gone, gone, (gone[0], "never landed")], "loaded_at timestamp, file_name string")
+    for _ in range(2):
+        assert _table_rows(incremental.withdraw_landings(lines, named, EMPTY, f"{out_dir}/all")) == want
+    everything = incremental.withdraw_landings(lines, lines, EMPTY, f"{out_dir}/all")
+    assert _table_rows(everything) == [("total", "", "", 0)]
 
 
 def test_count_table_laws(spark, folder, out_dir):
