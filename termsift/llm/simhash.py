@@ -2,10 +2,13 @@
 
 A fingerprint has a bit set where more than half of a text's word shingles have
 it set in their hash. To find fingerprints that differ in few bits, each is
-mapped to its bit counts over sixteen segments. One differing bit changes one
+mapped to its bit counts over segments of two bits. One differing bit changes one
 count by one, so the Manhattan distance of two count vectors is never above the
 bit distance. Each fingerprint therefore visits the grid cells within half the
 allowed distance; fingerprints that meet nobody there have no near neighbour.
+Segments are that short so that strangers stay apart: at two bits, two random
+fingerprints meet about twice in 10^11 times, so even among a billion of them
+few meet by chance.
 The others are compared bit by bit: two of them are close enough exactly when
 some bit pattern lies within half the distance of both. The fingerprints around
 such a pattern are all linked to one of them, never pair by pair.
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from termsift.llm.tables import connected_components, look_up, stored
 
 HASH_SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+SEGMENTS, SEGMENT_BITS = 32, 2
 NO_ID = 2**63 - 1
 
 
@@ -55,12 +58,16 @@ def fingerprints(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(run, "doc_id long, bits long")
 
 
+def _signed(number: int) -> Column:
+    """A 64-bit pattern as the long that has it."""
+    return F.lit(number - (1 << 64) if number >> 63 else number).cast("long")
+
+
 def _counts(bits: Column) -> Column:
     """The bit count of each segment, side by side in one long."""
-    low_of_two, low_of_four = F.lit(0x5555555555555555), F.lit(0x3333333333333333)
-    one, other = F.shiftrightunsigned(bits, 1).bitwiseAND(low_of_two), bits.bitwiseAND(low_of_two)
-    twos = F.shiftleft(one.bitwiseAND(other), 1).bitwiseOR(one.bitwiseXOR(other))
-    return F.shiftrightunsigned(twos, 2).bitwiseAND(low_of_four) + twos.bitwiseAND(low_of_four)
+    lower = _signed(0x5555555555555555)
+    one, other = F.shiftrightunsigned(bits, 1).bitwiseAND(lower), bits.bitwiseAND(lower)
+    return F.shiftleft(one.bitwiseAND(other), 1).bitwiseOR(one.bitwiseXOR(other))
 
 
 def _cells(df: DataFrame, steps: int) -> DataFrame:
@@ -68,10 +75,13 @@ def _cells(df: DataFrame, steps: int) -> DataFrame:
     df = df.withColumn("cell", _counts(F.col("bits")))
     for _ in range(steps):
         near = [F.col("cell")]
-        for s in range(SEGMENTS):
-            unit = F.lit(1 << (s * SEGMENT_BITS)).cast("long")
-            count = F.shiftrightunsigned("cell", s * SEGMENT_BITS).bitwiseAND(F.lit(15))
-            near += [F.when(count < SEGMENT_BITS, F.col("cell") + unit), F.when(count > 0, F.col("cell") - unit)]
+        for at in range(0, SEGMENTS * SEGMENT_BITS, SEGMENT_BITS):
+            count = F.shiftrightunsigned("cell", at).bitwiseAND(F.lit(3))
+            # Flipping the low bit swaps counts 0 and 1, flipping both swaps 1 and 2.
+            near += [
+                F.when(count < 2, F.col("cell").bitwiseXOR(_signed(1 << at))),
+                F.when(count > 0, F.col("cell").bitwiseXOR(_signed(3 << at))),
+            ]
         df = df.withColumn("cell", F.explode(F.array_compact(F.array(*near))))
     return df.distinct() if steps > 1 else df
 
@@ -79,7 +89,7 @@ def _cells(df: DataFrame, steps: int) -> DataFrame:
 def _patterns(df: DataFrame, steps: int) -> DataFrame:
     """Adds ``pattern``: every bit pattern within ``steps`` bits of the fingerprint."""
     df = df.withColumn("pattern", F.col("bits"))
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(64)])
+    flips = F.array(F.lit(0).cast("long"), *[_signed(1 << b) for b in range(64)])
     for _ in range(steps):
         df = df.withColumn("flip", F.explode(flips)).withColumn("pattern", F.col("pattern").bitwiseXOR(F.col("flip")))
     df = df.drop("flip")

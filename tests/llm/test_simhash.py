@@ -51,6 +51,21 @@ def test_links_reach_exactly_what_all_pairs_reach(spark, max_bits):
     assert components(prints, lambda a, b: (a, b) in links or (b, a) in links) == want
 
 
+def test_cells_are_the_bit_counts_of_segments_and_their_neighbours(spark):
+    prints = [0, (1 << 64) - 1, 0x8000000000000001, 0x6A09E667F3BCC908, 0xBB67AE8584CAA73B]
+    rows = [(v - (1 << 64) if v >> 63 else v,) for v in prints]
+    cells = {}
+    for r in simhash._cells(spark.createDataFrame(rows, "bits long"), 1).collect():
+        counts = tuple((r["cell"] >> at) & 3 for at in range(0, 64, 2))
+        cells.setdefault(r["bits"] % (1 << 64), []).append(counts)
+    for v in prints:
+        own = [(v >> at & 3).bit_count() for at in range(0, 64, 2)]
+        want = [tuple(own)] + [
+            tuple(own[:i] + [own[i] + d] + own[i + 1 :]) for i in range(32) for d in (-1, 1) if 0 <= own[i] + d <= 2
+        ]
+        assert sorted(cells[v]) == sorted(want)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = documents(spark).collect()
     got = simhash.near_duplicates(documents(spark)).collect()
