@@ -4,14 +4,17 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. Every such string has an anchor: the smallest hash among its
 24-byte pieces. Equal strings have equal anchors, so the work is dealt by anchor:
 
-1. Anchors, as short numbers, show which ones occur in several documents.
-2. The text around those anchors goes to the anchor's task. Each part of the
+1. Anchors, as short numbers, show which ones occur in several documents, and
+   which in so many that one task could not hold the text around them.
+2. The text around those anchors goes to the anchor's task, from each part of the
+   corpus once, however many documents there have it. Around crowded anchors each
+   string of 50 bytes goes to a task of its own hash instead. Each part of the
    corpus gives a shard there, for which a Burrows-Wheeler transform is built. The
    transforms are merged by refining their interleaving, one more character of
    every suffix a round, without sorting suffixes again. The round in which two
    neighbours part is the length of their common prefix, and what 50 rounds leave
    together is a repeated string.
-3. The spans found go back to their documents, which are cut.
+3. The spans found go back to their parts, where every document that has them is cut.
 
 Texts are shuffled once, in parts of a few megabytes, and all three steps read
 that shuffle.
@@ -24,6 +27,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,10 +37,13 @@ ANCHOR = 24
 PART_BYTES = 2 << 20
 LAST_ID = 2**63 - 1
 
-_ANCHORS = "bucket int, home int, anchors binary, docs binary"
-_SHARED = "home int, bucket int, shared binary"
-_CONTEXTS = "bucket int, home int, text binary, sizes binary, anchors binary, docs binary, ids binary, starts binary"
-_SPANS = "home int, docs binary, starts binary, ends binary"
+# Anchors that occur more often have their text dealt out window by window.
+CROWD = 10_000
+
+_ANCHORS = "bucket int, home int, anchors binary, runs binary"
+_SHARED = "home int, bucket int, shared binary, crowded binary"
+_CONTEXTS = "bucket int, home int, text binary, sizes binary, anchors binary, ids binary, places binary, copies binary"
+_SPANS = "home int, places binary, starts binary, ends binary, ids binary, copies binary"
 _FOUND = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
 
@@ -57,6 +64,17 @@ def piece_hashes(raw: np.ndarray) -> np.ndarray:
     return h
 
 
+def window_hashes(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the LENGTH bytes from each place on."""
+    h = np.zeros(len(places), np.uint64)
+    if len(places):
+        eight = np.ndarray(len(raw) - 7, "<u8", np.ascontiguousarray(raw), strides=(1,))
+        for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            h = (h ^ eight[places + at]) * np.uint64(0x9E3779B97F4A7C15)
+            h ^= h >> np.uint64(32)
+    return h
+
+
 def anchor_runs(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: first window, number of windows, anchor and document."""
     none = np.zeros(0, np.int64)
@@ -90,29 +108,36 @@ def _ordered(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("_id", "ascending"), ("_hash", "ascending")])
 
 
-def _by_bucket(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Short anchors, the order by bucket, the buckets there are and where each begins and ends."""
-    bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-    short = ((anchors // np.uint64(buckets)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    order = np.argsort(bucket, kind="stable")
-    found, starts = np.unique(bucket[order], return_index=True)
-    return short, order, found, np.append(starts, len(order))
+def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, and below it 32 bits that tell hashes of a bucket apart."""
+    return ((hashes % np.uint64(buckets)) << np.uint64(32) | (hashes // np.uint64(buckets)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _by_bucket(keys: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The buckets of sorted keys and where each one's keys are."""
+    found, starts = np.unique(keys >> 32, return_index=True)
+    return found, [slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(keys)))]
 
 
 def _send_anchors(rows: pa.Table, text_col: str, buckets: int) -> pa.Table:
+    """Each anchor of a part once, with its number of runs and, as the last bit, whether several documents have it."""
     rows = _ordered(rows)
     _, _, anchors, docs = anchor_runs(*_texts(rows, text_col))
-    short, order, found, bounds = _by_bucket(anchors, buckets)
-    short, docs = short[order], docs[order].astype(np.uint32)
-    cut = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
+    keys = _keys(anchors, buckets)
+    order = np.argsort(keys, kind="stable")
+    keys, starts, runs = np.unique(keys[order], return_index=True, return_counts=True)
+    # Documents are in order within an anchor.
+    several = docs[order[starts]] != docs[order[starts + runs - 1]]
+    runs = (np.minimum(runs, 2**15 - 1) << 1 | several).astype(np.uint16)
+    found, cut = _by_bucket(keys)
     return pa.table(
         [
             pa.array(found, pa.int32()),
             pa.array([rows["_home"][0].as_py()] * len(found), pa.int32()),
-            pa.array([short[c].tobytes() for c in cut], pa.binary()),
-            pa.array([docs[c].tobytes() for c in cut], pa.binary()),
+            pa.array([keys[c].astype(np.uint32).tobytes() for c in cut], pa.binary()),
+            pa.array([runs[c].tobytes() for c in cut], pa.binary()),
         ],
-        ["bucket", "home", "anchors", "docs"],
+        ["bucket", "home", "anchors", "runs"],
     )
 
 
@@ -122,40 +147,69 @@ def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_shared(rows: pa.Table) -> pa.Table:
-    """For each part, which of the anchors it sent occur in another document too."""
+    """For each part, which of the anchors it sent occur in another document too, and which are crowded."""
     anchors, ends = _joined(rows["anchors"], np.uint32)
-    docs, _ = _joined(rows["docs"], np.uint32)
-    docs = docs.astype(np.int64) | np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) << 32
-    order = np.argsort(anchors, kind="stable")
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(anchors[order].astype(np.int64)) != 0]))
-    several = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts)
-    shared = np.empty(len(anchors), bool)
-    shared[order] = np.repeat(several, np.diff(np.append(starts, len(order))))
-    masks = [np.packbits(m).tobytes() for m in np.split(shared, ends[:-1])]
-    return pa.table([rows["home"], rows["bucket"], pa.array(masks, pa.binary())], ["home", "bucket", "shared"])
+    runs, _ = _joined(rows["runs"], np.uint16)
+    _, group, parts = np.unique(anchors, return_inverse=True, return_counts=True)
+    shared = (parts > 1) | (np.bincount(group, runs & 1) > 0)
+    crowded = shared & (np.bincount(group, runs >> 1) > CROWD)
+    masks = [pa.array([np.packbits(m).tobytes() for m in np.split(x[group], ends[:-1])], pa.binary()) for x in (shared, crowded)]
+    return pa.table([rows["home"], rows["bucket"], *masks], ["home", "bucket", "shared", "crowded"])
+
+
+def _shared_contexts(raw: np.ndarray, ends: np.ndarray, masks: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, place and size of the text around every shared anchor, by place; around crowded ones, of every window."""
+    first, windows, anchors, _ = anchor_runs(raw, ends)
+    keys = _keys(anchors, buckets)
+    different, group = np.unique(keys, return_inverse=True)
+    found, cut = _by_bucket(different)
+    row_of = {b: i for i, b in enumerate(masks["bucket"].to_pylist())}
+    marks = []
+    for name in ("shared", "crowded"):
+        column = masks[name].combine_chunks()
+        bits = [np.unpackbits(np.frombuffer(column[row_of[b]].as_buffer(), np.uint8), count=c.stop - c.start) for b, c in zip(found.tolist(), cut)]
+        marks.append(np.concatenate(bits).astype(bool)[group])
+    shared, crowded = marks
+    whole, counts = shared & ~crowded, windows[crowded]
+    single = np.repeat(first[crowded] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    places = np.concatenate([first[whole], single])
+    order = np.argsort(places, kind="stable")
+    keys = np.concatenate([keys[whole], _keys(window_hashes(raw, single), buckets)])
+    sizes = np.concatenate([windows[whole], np.ones(len(single), np.int64)]) + LENGTH - 1
+    return keys[order], places[order], sizes[order]
 
 
 def _send_contexts(rows: pa.Table, masks: pa.Table, text_col: str, buckets: int) -> pa.Table:
-    """The text around every shared anchor, with its document and place."""
+    """The different texts around shared anchors, each with its first place and the id there.
+
+    Documents are in order of their ids, so that is the smallest id. The last bit
+    of a size tells whether there are copies. Their places, each after the first
+    place of its text, go by the part's own number and not by anchor.
+    """
     names = [c.split()[0] for c in _CONTEXTS.split(", ")]
     out: list[tuple] = []
     if len(rows) and len(masks):
         rows = _ordered(rows)
+        home = rows["_home"][0].as_py()
         raw, ends = _texts(rows, text_col)
-        first, windows, anchors, docs = anchor_runs(raw, ends)
-        short, order, found, bounds = _by_bucket(anchors, buckets)
-        mask_of = dict(zip(masks["bucket"].to_pylist(), masks["shared"]))
-        ids, begins = rows["_id"].to_numpy(), np.concatenate([[0], ends])
-        for bucket, a, b in zip(found.tolist(), bounds[:-1], bounds[1:]):
-            shared = np.unpackbits(np.frombuffer(mask_of[bucket].as_buffer(), np.uint8), count=b - a).astype(bool)
-            runs = order[a:b][shared]
-            if len(runs):
-                sizes, starts, doc = windows[runs] + LENGTH - 1, first[runs], docs[runs]
-                text = raw[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-                out.append((
-                    bucket, rows["_home"][0].as_py(), text.tobytes(), sizes.astype(np.uint32).tobytes(), short[runs].tobytes(),
-                    doc.astype(np.uint32).tobytes(), ids[doc].tobytes(), (starts - begins[doc]).astype(np.uint32).tobytes(),
-                ))
+        keys, places, sizes = _shared_contexts(raw, ends, masks, buckets)
+        text, known = raw.tobytes(), {}
+        firsts = np.fromiter((known.setdefault(text[p : p + n], p) for p, n in zip(places.tolist(), sizes.tolist())), np.int64, len(places))
+        copy = firsts != places
+        copies = np.column_stack([firsts[copy], places[copy]]).astype(np.uint32)
+        if len(copies):
+            out.append((home, home, *[b""] * 5, copies.tobytes()))
+        keys, places, sizes = keys[~copy], places[~copy], sizes[~copy]
+        sizes = sizes << 1 | np.isin(places, copies[:, 0])
+        ids = rows["_id"].to_numpy()[np.searchsorted(ends, places, side="right")]
+        order = np.argsort(keys, kind="stable")
+        keys, places, sizes, ids = keys[order], places[order], sizes[order], ids[order]
+        for bucket, c in zip(*_by_bucket(keys)):
+            texts = b"".join(text[p : p + (n >> 1)] for p, n in zip(places[c].tolist(), sizes[c].tolist()))
+            out.append((
+                int(bucket), home, texts, sizes[c].astype(np.uint32).tobytes(), keys[c].astype(np.uint32).tobytes(),
+                ids[c].tobytes(), places[c].astype(np.uint32).tobytes(), b"",
+            ))
     kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 6
     return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 8, kinds)], names)
 
@@ -247,12 +301,18 @@ def earliest_holders(texts: list[bytes], shard: np.ndarray, ids: np.ndarray) ->
 
 
 def _find_spans(rows: pa.Table) -> pa.Table:
-    """Spans of each document that one with a smaller id holds too."""
+    """Spans of each text that a smaller id than its own holds, or than that of a copy may be, with that id."""
+    names = [c.split()[0] for c in _SPANS.split(", ")]
+    passed = rows.filter(pc.greater(pc.binary_length(rows["copies"]), 0))
+    passed = pa.table([passed["home"], *[pa.array([b""] * len(passed), pa.binary())] * 4, passed["copies"]], names)
+    rows = rows.filter(pc.greater(pc.binary_length(rows["sizes"]), 0))
+    if not len(rows):
+        return passed
     sizes, _ = _joined(rows["sizes"], np.uint32)
+    copied, sizes = (sizes & 1).astype(bool), sizes >> 1
     anchors, row_ends = _joined(rows["anchors"], np.uint32)
-    docs, _ = _joined(rows["docs"], np.uint32)
     ids, _ = _joined(rows["ids"], np.int64)
-    starts = _joined(rows["starts"], np.uint32)[0].astype(np.int64)
+    places, _ = _joined(rows["places"], np.uint32)
     text = b"".join(t.as_py() for t in rows["text"])
     # Equal contexts count once, with the smallest id that has them.
     known: dict[bytes, int] = {}
@@ -275,17 +335,20 @@ def _find_spans(rows: pa.Table) -> pa.Table:
     count = windows[which]
     window = np.repeat(begins[which] - np.cumsum(count) + count, count) + np.arange(count.sum())
     context = np.repeat(np.arange(len(which)), count)
-    held = holders[window] < ids[context]
-    same = np.concatenate([[False], (context[1:] == context[:-1]) & held[:-1]])
+    holder = holders[window]
+    held = (holder < ids[context]) | copied[context]
+    same = np.concatenate([[False], (context[1:] == context[:-1]) & (holder[1:] == holder[:-1]) & held[:-1]])
     begin = np.flatnonzero(held & ~same)
     end = np.flatnonzero(held & ~np.append(same[1:] & held[1:], False))
     owner = context[begin]
-    place = starts[owner] + begin - (np.cumsum(count) - count)[owner]
+    start = begin - (np.cumsum(count) - count)[owner]
     home = np.searchsorted(row_ends, owner, side="right")
     cut = np.searchsorted(home, np.arange(len(row_ends) + 1))
     parts = [slice(a, b) for a, b in zip(cut[:-1], cut[1:])]
-    columns = (docs[owner], place, place + end - begin + LENGTH)
-    return pa.table([rows["home"], *(pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in columns)], ["home", "docs", "starts", "ends"])
+    columns = (places[owner], start.astype(np.uint32), (start + end - begin + LENGTH).astype(np.uint32), holder[begin])
+    none = pa.array([b""] * len(rows), pa.binary())
+    found = pa.table([rows["home"], *(pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in columns), none], names)
+    return pa.concat_tables([found, passed])
 
 
 # Transforms built and merged for each anchor task.
@@ -295,6 +358,23 @@ SHARDS = 4
 # --- documents ---------------------------------------------------------------
 
 
+def _removed(spans: pa.Table, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the spans of a part begin and end, in the texts that came first and in their copies."""
+    places, starts, stops = (_joined(spans[n], np.uint32)[0].astype(np.int64) for n in ("places", "starts", "ends"))
+    holders = _joined(spans["ids"], np.int64)[0]
+    first, copy = _joined(spans["copies"], np.uint32)[0].reshape(-1, 2).astype(np.int64).T
+    order = np.argsort(first, kind="stable")
+    first, copy = first[order], copy[order]
+    low = np.searchsorted(first, places)
+    count = np.searchsorted(first, places, side="right") - low
+    span = np.repeat(np.arange(len(places)), count)
+    copies = copy[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    places, span = np.concatenate([places, copies]), np.concatenate([np.arange(len(places)), span])
+    later = holders[span] < ids[np.searchsorted(ends, places, side="right")]
+    places, span = places[later], span[later]
+    return places + starts[span], places + stops[span]
+
+
 def _cut(rows: pa.Table, spans: pa.Table, text_col: str, names: list[str]) -> pa.Table:
     """Each document without its spans, and what was cut."""
     if not len(rows):
@@ -304,9 +384,9 @@ def _cut(rows: pa.Table, spans: pa.Table, text_col: str, names: list[str]) -> pa
     begins = np.concatenate([[0], ends[:-1]])
     depth = np.zeros(len(raw) + 1, np.int64)
     if len(spans):
-        docs = _joined(spans["docs"], np.uint32)[0]
-        np.add.at(depth, begins[docs] + _joined(spans["starts"], np.int64)[0], 1)
-        np.add.at(depth, begins[docs] + _joined(spans["ends"], np.int64)[0], -1)
+        opened, closed = _removed(spans, rows["_id"].to_numpy(), ends)
+        np.add.at(depth, opened, 1)
+        np.add.at(depth, closed, -1)
     removed = np.cumsum(depth)[:-1] > 0
     opens = removed.copy()
     opens[1:] &= ~removed[:-1]

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from termsift.llm import repeats
 from tests.llm.rows import documents, nothing
@@ -32,12 +33,37 @@ def test_cuts_equal_a_search_over_all_windows(spark, monkeypatch):
         parts = [rnd.choice(passages)[rnd.randint(0, 9) :] if rnd.random() < 0.6 else "".join(rnd.choice("abcdé") for _ in range(rnd.randint(0, 80))) for _ in range(5)]
         rows.append((i * 3 % 119 + 1, "".join(parts)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    for size in (2 << 20, 3000):
+    for size, crowd in ((2 << 20, 10_000), (3000, 10_000), (2 << 20, 8), (3000, 8)):
         monkeypatch.setattr(repeats, "PART_BYTES", size)
+        monkeypatch.setattr(repeats, "CROWD", crowd)
         got = repeats.cut_repeats(df, keep_text=False).collect()
         assert sorted(map(tuple, got)) == sorted(brute(df.collect()))
 
 
+def sent(texts, crowd, monkeypatch, buckets=50):
+    """Bytes of text that each task gets from one part."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    n = len(texts)
+    part = pa.table({"_id": pa.array(range(n), pa.int64()), "_hash": pa.array(range(n), pa.int64()), "_home": pa.array([0] * n, pa.int32()), "text": texts})
+    anchors = repeats._send_anchors(part, "text", buckets)
+    masks = pa.concat_tables(repeats._find_shared(anchors.slice(i, 1)) for i in range(len(anchors)))
+    rows = repeats._send_contexts(part, masks, "text", buckets)
+    return [len(t.as_py()) for t in rows["text"]]
+
+
+def test_copies_send_their_text_once(monkeypatch):
+    rnd = random.Random(3)
+    text = "".join(rnd.choice("abcdefgh ") for _ in range(500))
+    assert sum(sent([text] * 400, 10_000, monkeypatch)) == sum(sent([text] * 2, 10_000, monkeypatch)) > 0
+
+
+def test_text_around_a_common_passage_goes_to_many_tasks(monkeypatch):
+    rnd = random.Random(4)
+    own = ["".join(rnd.choice("abcdefgh ") for _ in range(80)) for _ in range(801)]
+    sizes = sent([own[i] + own[800][:60] + own[i + 400] for i in range(400)], 100, monkeypatch)
+    assert len(sizes) > 40 and max(sizes) < sum(sizes) / 10
+
+
 def test_odd_rows(spark):
     df = documents(spark).withColumnRenamed("n_chars", "n_bytes")
     got = repeats.cut_repeats(df)
