@@ -7,7 +7,8 @@ pair for the length below. Lines that meet are compared by a banded bit-parallel
 edit distance. Where many different lines share a segment, they are not paired.
 What is left of them is split again by the same rule, until the groups are small
 or differ in one place only; such a group is linked to one of its lines. Equal
-lines count once throughout. Everything is built from Spark's own functions.
+lines count once throughout. Short lines are only compared for equality, and go if
+many documents have them. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from termsift.llm.quality import bind
 from termsift.llm.tables import connected_components, look_up, stored
 
 MIN_CHARS = 30
+# Shorter lines are boilerplate, not prose that happens to agree, if so many documents have them.
+SHORT_LINE_DOCS = 10
 # Groups up to this size are compared pair by pair.
 SMALL_GROUP = 12
 # Parts in which a pair is looked over for its edit before the exact distance.
@@ -92,10 +95,10 @@ def _same_but_for_a_part(a: Column, b: Column, size: Column) -> Column:
     return agree
 
 
-def _lines(df: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """``doc, pos, line, text`` of every line long enough; ``line`` identifies its text."""
+def _lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc, pos, line, text`` of every line that is not blank; ``line`` identifies its text."""
     lines = df.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("pos", "text"))
-    lines = lines.withColumn("text", F.btrim("text", F.lit(" \t\r\x0b\x0c"))).where(F.length("text") >= min_chars)
+    lines = lines.withColumn("text", F.btrim("text", F.lit(" \t\r\x0b\x0c"))).where("text <> ''")
     return lines.withColumn("line", F.unhex(F.md5("text")))
 
 
@@ -164,18 +167,20 @@ def near_lines(texts: DataFrame) -> DataFrame:
             return links
 
 
-def deduplicate_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def deduplicate_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, short_line_docs: int = SHORT_LINE_DOCS) -> DataFrame:
     """Every row without the lines that repeat an earlier line of the corpus.
 
     Lines are compared without white space at their ends. Equal lines and lines
     within one edit are linked; of all that links connect, the line with the
     smallest document id and position stays. Lines under ``min_chars`` characters
-    always stay. Adds the struct ``lines`` with ``n_lines, n_removed``; a column of
+    go only as exact copies of a line that at least ``short_line_docs`` documents
+    have; blank lines always stay. Adds the struct ``lines`` with ``n_lines, n_removed``; a column of
     that name is replaced. Null texts stay null and have no lines. Repeated rows
     lose the same lines; a null id comes before all others.
     """
-    lines = _lines(df, id_col, text_col, min_chars)
-    seen = stored(lines.select("doc", "pos", "line", _segment_keys(F.col("text")).alias("keys")), "line_dedup")
+    lines = _lines(df, id_col, text_col)
+    long = F.length("text") >= min_chars
+    seen = stored(lines.select("doc", "pos", "line", F.when(long, _segment_keys(F.col("text"))).alias("keys")), "line_dedup")
     keys = seen.select(F.explode("keys").alias("key"), F.xxhash64("line").alias("h"))
     met = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
     meeting = seen.select("line", F.explode("keys").alias("key")).join(met.select("key"), "key", "left_semi").select("line").distinct()
@@ -183,11 +188,14 @@ def deduplicate_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = connected_components(near_lines(stored(texts, "line_dedup")), "line_dedup").withColumnRenamed("node", "line")
 
     place = F.struct("doc", "pos")
-    firsts = seen.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")).join(near, "line", "left")
+    firsts = seen.where("keys is not null").groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")).join(near, "line", "left")
     shared = F.coalesce("component", "line")
     earliest = firsts.where("component is not null").groupBy("component").agg(F.min("first").alias("earliest"))
     firsts = firsts.where("copies > 1 or component is not null").withColumn("component", shared).join(earliest, "component", "left")
     firsts = firsts.select("line", F.coalesce("earliest", "first").alias("first"))
+    short = seen.where("keys is null").groupBy("line", "doc").agg(F.min("pos").alias("pos"))
+    short = short.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("docs")).where(F.col("docs") >= short_line_docs)
+    firsts = firsts.union(short.select("line", "first"))
     repeats = look_up(seen.select("doc", "pos", "line"), firsts, "line", "doc", "inner").where(place > F.col("first"))
     gone = repeats.groupBy("doc").agg(F.collect_set("pos").alias("_gone"))
 

@@ -72,6 +72,14 @@ def test_lines_left_equal_a_search_over_all_pairs(spark, monkeypatch):
         assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == sorted(expected(df.collect(), 8))
 
 
+def test_short_lines_go_if_many_documents_have_them(spark):
+    rows = [(i, f"All rights reserved.\n\n{'Yes.' if i < 3 else f'No {i}.'}\nAll rights reserved.") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(df, short_line_docs=4).collect()}
+    assert got == {0: "All rights reserved.\n\nYes.", 1: "\nYes.", 2: "\nYes.", 3: "\nNo 3.", 4: "\nNo 4."}
+    assert sorted(map(tuple, line_dedup.deduplicate_lines(df, short_line_docs=6).select("doc_id", "text").collect())) == rows
+
+
 def test_odd_rows(spark):
     df = documents(spark).withColumnRenamed("slot", "lines")
     got = line_dedup.deduplicate_lines(df)
