@@ -8,6 +8,7 @@ writes every stage's result to the session's shared folder before the next reads
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termsift.llm import line_dedup, packing, quality, repeats, simhash
 from termsift.llm.jobs import BYTE_VOCABULARY, SEQUENCE_TOKENS
@@ -27,9 +28,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group with near fingerprints."""
-    found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group with near fingerprints.
+
+    Documents are told apart by id and text together, so that missing and repeated
+    ids do no harm. A missing id comes after all others; of equal rows one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.lit(0), "text"))
+    found = simhash.near_duplicates(keyed, id_col="_key", shingle=3, max_bits=2).select(F.col("doc_id").alias("_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    firsts = keyed.select("doc_id", "_key").distinct().join(found.distinct(), "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
