@@ -13,24 +13,21 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
-from termsift.llm.tokenizer_files import byte_of_symbol, read_tokenizer
+from termsift.llm.tokenizer_files import byte_of_symbol, read_tokenizer, with_ranges
 
 WORD_END = "</w>"
-# The word pattern of the vocabulary, as Unicode properties, and its equal for plain
-# Latin-1 text without the few signs that the standard module classes otherwise.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-)
+# The word pattern of the vocabulary, and its equal for plain Latin-1 text without the
+# few signs that the standard module classes otherwise.
+WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[<L>]+|[<N>]|[^<S><L><N>]+"
 LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 NOT_PLAIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbeĀ-\U0010ffff]")
 
@@ -43,6 +40,12 @@ LONG_WORD = 100
 SLICE_CHARS = 4_000_000
 
 
+@lru_cache(maxsize=1)
+def _any_text() -> tuple[re.Pattern, normalizers.Normalizer]:
+    """The word pattern and the normaliser for texts in any script, both as the library has them."""
+    return re.compile(with_ranges(WORDS, r"\U%08x")), normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
 class WordBpe:
     """One vocabulary with its stores of known words and tested pairs."""
 
@@ -92,9 +95,8 @@ class WordBpe:
             if part in self.special:
                 found.append(part)
             elif NOT_PLAIN.search(part):
-                # Lower-casing goes letter by letter: a final sigma gets no form of its own.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += WORDS.findall(part)
+                words, normaliser = _any_text()
+                found += words.findall(normaliser.normalize_str(part))
             else:
                 found += LATIN_WORDS.findall(part.lower())
         return found

@@ -15,6 +15,7 @@ unfilled, which is a small share of the thousands that it fills.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,10 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from termsift.llm.tokenizer_files import byte_of_symbol, read_tokenizer
+from termsift.llm.tokenizer_files import byte_of_symbol, read_tokenizer, with_ranges
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[<L>]+| ?[<N>]+| ?[^<S><L><N>]+|[<S>]+(?![^<S>])|[<S>]+"
+# White space in a row from which the tokenizers library encodes a text: the faster
+# encoder goes back over such runs and gives up on the longest.
+LONG_SPACE = re.compile(r"\s{10000}")
 GROUP_DOCUMENTS = 25_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,9 +40,10 @@ PACKED = f"{PIECES}, sequence_id long, offset long"
 
 @lru_cache(maxsize=2)
 def byte_encoder(path: str):
-    """A tiktoken encoder with the ids of a byte-level tokenizers file.
+    """A function from a text to its ids under a byte-level tokenizers file.
 
-    Added tokens are recognised in a text, as the tokenizers library does.
+    Texts are encoded by tiktoken, with the character classes of the tokenizers
+    library. Added tokens are recognised in a text, as that library does.
     """
     import tiktoken
 
@@ -45,15 +51,26 @@ def byte_encoder(path: str):
     byte = byte_of_symbol()
     special = {t["content"]: t["id"] for t in data["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, t)): i for t, i in data["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    pattern = with_ranges(SPLIT_PATTERN, r"\x{%x}")
+    fast = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return library.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, separator: int) -> Iterator[pa.RecordBatch]:
-    encoder = byte_encoder(path)
+    encode = byte_encoder(path)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoder.encode(text.as_py() or "", allowed_special="all")
+            ids = encode(text.as_py() or "")
             ids.append(separator)
             tokens = np.array(ids, "<u4")
             first = (len(ids) - 1) % capacity + 1

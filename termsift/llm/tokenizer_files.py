@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
+
+from tokenizers import Regex, pre_tokenizers
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,3 +28,25 @@ def byte_of_symbol() -> dict[str, int]:
 def read_tokenizer(path: str) -> dict:
     with open(path, encoding="utf-8") as f:
         return json.load(f)
+
+
+@lru_cache(maxsize=1)
+def character_ranges() -> dict[str, list[tuple[int, int]]]:
+    """The code points that the tokenizers library takes for letters, numbers and white space.
+
+    Unicode versions differ in what they class as a letter, so the library itself
+    is asked. Only the first four planes are, since no other holds such characters.
+    """
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    classes = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
+    return {
+        name: [(ord(run[0]), ord(run[-1])) for run, _ in pre_tokenizers.Split(Regex(p), "removed", invert=True).pre_tokenize_str(text)]
+        for name, p in classes.items()
+    }
+
+
+def with_ranges(pattern: str, code_point: str) -> str:
+    """A pattern whose ``<L>``, ``<N>`` and ``<S>`` stand for ranges, written for one regex engine."""
+    for name, ranges in character_ranges().items():
+        pattern = pattern.replace(f"<{name}>", "".join(f"{code_point % a}-{code_point % b}" for a, b in ranges))
+    return pattern

@@ -1,5 +1,6 @@
 import hashlib
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -22,6 +23,15 @@ def test_ids_equal_the_library_for_any_text(text):
     assert codec.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
+def test_every_code_point_is_classed_as_by_the_library():
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"7{chr(c)}a {chr(c)}!" for c in points[i : i + 500]) for i in range(0, len(points), 500)]
+    flat, ends = bpe.word_bpe(PATH).encode(texts)
+    want = [e.ids for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert np.split(flat, ends[:-1])[0].tolist() == want[0]
+    assert flat.tolist() == [i for ids in want for i in ids]
+
+
 def test_a_full_store_is_dropped_without_a_trace(monkeypatch):
     codec = bpe.WordBpe(PATH)
     texts = ["some words here", "other words there"]

@@ -39,6 +39,15 @@ def test_places_each_length_where_the_squares_stay_smallest():
             assert max(offsets + lengths) <= 12
 
 
+def test_ids_equal_the_library_for_any_character_and_long_white_space():
+    library, encode = Tokenizer.from_file(PATH), packing.byte_encoder(PATH)
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"7{chr(c)}a {chr(c)}!" for c in points[i : i + 500]) for i in range(0, len(points), 500)]
+    texts += [" " * 1_500_000, "a" + "\n" * 1_500_000 + "b", "", "it's <|endoftext|>"]
+    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert encode(text) == want.ids
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     library = Tokenizer.from_file(PATH)
     df = documents(spark)
