@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsift.llm import bpe, language_id, line_dedup, packing, placement, quality, repeats, simhash, vector_search, warc
+from termsift.llm import bpe, centroids, language_id, line_dedup, manifest, packing, placement, quality, repeats, simhash, vector_search, warc
 from termsift.llm.tokenizer_files import tokenizer_path
 from termsift.sources.tables import table_path
 from termsift.workspace import run_dir
@@ -41,6 +41,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of eight clusters, after ten rounds of k-means."""
+    table = _table(spark, tables_dir, "embeddings")
+    vectors = table.select("vec_id", vector_search.quantize("embedding", 1024).alias("vector"))
+    found = centroids.cluster(vectors, dimensions=64, k=8, rounds=10, seed=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the text."""
     return bpe.round_trip_digests(_table(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY))
@@ -80,3 +88,10 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's line counts and the digest of its text without repeated lines."""
     kept = line_dedup.deduplicate_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_proofs(documents: DataFrame) -> DataFrame:
+    """Leaf, roots and digest of the proof of every document, and whether ``copy_text``, the text as it came back, fits."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    found = manifest.manifest(documents, columns, group="source", order="doc_id", copies={"text": "copy_text"})
+    return found.withColumn("proof", manifest.proof_digest()).withColumnRenamed("proof", "proof_sha256")
