@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsift.llm import bpe, centroids, language_id, line_dedup, manifest, packing, placement, quality, repeats, simhash, vector_search, warc
+from termsift.llm import bpe, centroids, context_tree, language_id, line_dedup, manifest, packing, placement, quality, repeats, simhash, vector_search, warc
 from termsift.llm.tokenizer_files import tokenizer_path
 from termsift.sources.tables import table_path
 from termsift.workspace import run_dir
@@ -49,6 +49,13 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
 
 
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = context_tree.score(_table(spark, tables_dir, "documents"), learn=~held_out)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the text."""
     return bpe.round_trip_digests(_table(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY))
