@@ -153,7 +153,8 @@ def cluster(vectors: DataFrame, dimensions: int, k: int, rounds: int, seed: int
     though they are the last to be starting centroids. With fewer than k vectors each
     is a centroid. An empty table gives an empty result. Other columns are left out.
     """
-    vectors = usable(vectors, dimensions)
+    # Every round reads the vectors, so they are prepared once.
+    vectors = stored(usable(vectors, dimensions), "centroids")
     centroids = fit(vectors, k, rounds, seed)
     if not len(centroids):
         return assign(vectors, np.zeros((1, dimensions), np.int64)).select(
