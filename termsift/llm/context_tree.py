@@ -79,7 +79,7 @@ def _grams(texts: list[list[bytes]], depth: int) -> Iterator[tuple[np.ndarray, n
         before = place - starts[text]
         gram = flat[place].astype(np.int64)
         for back in range(1, depth + 1):
-            gram |= np.where(before >= back, flat[place - back], 0).astype(np.int64) << (8 * back)
+            gram |= np.where(before >= back, flat[np.maximum(place - back, 0)], 0).astype(np.int64) << (8 * back)
         yield gram[before > 0], text[before > 0]
 
 
