@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +34,10 @@ HOT_GRAMS = 1_000_000
 HOT_WORDS = 200_000
 # Entries that a task counts before it passes them on.
 KEPT_WORDS = 500_000
+KEPT_GRAMS = 2_000_000
 BUCKET_GRAMS = 250_000
 # Bytes of text whose contexts a task holds at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 HALF = math.log(0.5)
 
 
@@ -64,37 +66,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _grams(texts: list[list[bytes]], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each coded byte with the bytes before it, and the number of its text, in slices.
+def _grams(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte of texts of joined words with the bytes before it, and the number of its text, in slices.
 
     The byte is the lowest of a number, the byte before it the next, and so on. A
     space stands before the text, and zeros before that.
     """
-    coded = [b" %b " % b" ".join(words) for words in texts]
-    flat = np.frombuffer(b"".join(coded), np.uint8)
-    starts = np.cumsum([0, *map(len, coded)])
-    for start in range(0, len(flat), SLICE_BYTES):
-        place = np.arange(start, min(start + SLICE_BYTES, len(flat)))
-        text = np.searchsorted(starts, place, side="right") - 1
-        before = place - starts[text]
-        gram = flat[place].astype(np.int64)
-        for back in range(1, depth + 1):
-            gram |= np.where(before >= back, flat[np.maximum(place - back, 0)], 0).astype(np.int64) << (8 * back)
-        yield gram[before > 0], text[before > 0]
+    lead = bytes(7) + b" "
+    flat = b"".join([part for text in texts for part in (lead, text, b" ")])
+    # Eight bytes from every place on; only those that end in a text are looked at.
+    windows = np.ndarray(max(len(flat) - 7, 0), ">u8", flat, strides=(1,))
+    starts = np.cumsum([0, *[len(t) + 9 for t in texts]])
+    for start in range(0, len(windows), SLICE_BYTES):
+        place = np.arange(start, min(start + SLICE_BYTES, len(windows)))
+        text = np.searchsorted(starts, place[[0, -1]], side="right") - 1
+        inner = starts[text[0] : text[1] + 2].clip(start, place[-1] + 1)
+        owner = np.repeat(np.arange(text[0], text[1] + 1, dtype=np.int32), np.diff(inner))
+        whole = place - starts[owner]
+        coded = (whole > 0) & (whole < np.diff(starts)[owner] - 7)
+        yield (windows[place[0] : place[-1] + 1][coded] & ((1 << (8 * depth + 8)) - 1)).astype(np.int64), owner[coded]
+
+
+def _joined(text: str | None) -> bytes:
+    """A text as it is coded: its words, each with a space after it; a last space is added later."""
+    return b" ".join(_words(text))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """How often each byte in context is learned from; those that are only to be scored count 0."""
+    counts = pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
     for batch in batches:
-        learned = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for gram, text in _grams([_words(t.as_py()) for t in batch.column(0)], depth):
-            seen = pa.array(gram[learned[text]]).value_counts()
-            new = pa.array(gram[~learned[text]]).unique()
-            columns = [
-                pa.concat_arrays([seen.field("values"), new]),
-                pa.concat_arrays([seen.field("counts"), pa.array(np.zeros(len(new), np.int64))]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
+        learned = batch.column(1)
+        for rows, times in ((batch.filter(learned), 1), (batch.filter(pc.invert(learned)), 0)):
+            for gram, _ in _grams([_joined(t.as_py()) for t in rows.column(0)], depth):
+                seen = pa.array(gram).value_counts()
+                more = pa.table([seen.field("values"), pc.multiply(seen.field("counts"), times)], ["gram", "n"])
+                counts = pa.concat_tables([counts, more])
+                if len(counts) > KEPT_GRAMS:
+                    counts = counts.group_by("gram").aggregate([("n", "sum")]).rename_columns(["gram", "n"])
+                    if len(counts) > KEPT_GRAMS / 2:
+                        yield from counts.to_batches()
+                        counts = counts.slice(0, 0)
+    yield from counts.to_batches()
 
 
 # The weighted tree ------------------------------------------------------------
@@ -222,15 +235,14 @@ def _add_up(batches: Iterator[pa.RecordBatch], words: pa.Table, grams: pa.Table,
     base_of = dict(zip(words["word"].to_pylist(), words["base"].to_pylist()))
     place_of, prices = pd.Index(grams["gram"].to_numpy()), grams["price"].to_numpy()
     for batch in batches:
-        texts = [_words(t.as_py()) for t in batch.column(1)]
-        tokens, sizes, known, base = [], [], [], []
+        texts, tokens, known, base = [], [], [], []
         owner, rare, times = [], [], []
-        for i, text in enumerate(texts):
-            tokens.append(len(text))
-            sizes.append(len(text) + sum(map(len, text)))
-            found = 0
-            total = 0.0
-            for word, n in Counter(text).items():
+        for i, value in enumerate(batch.column(1)):
+            words = _words(value.as_py())
+            texts.append(b" ".join(words))
+            tokens.append(len(words))
+            found, total = 0, 0.0
+            for word, n in Counter(words).items():
                 if (value := base_of.get(word)) is None:
                     owner.append(i)
                     rare.append(word)
@@ -250,7 +262,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], words: pa.Table, grams: pa.Table,
         grams_left = np.concatenate(unpriced)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0), *[pa.array(c, pa.int64()) for c in (tokens, sizes, known)], pa.array(base, pa.float64()), pa.array(score),
+                batch.column(0), *[pa.array(c, pa.int64()) for c in (tokens, [len(t) + 1 for t in texts], known)], pa.array(base, pa.float64()), pa.array(score),
                 _lists(np.array(owner, np.int64), len(texts), "word", pa.array(rare, pa.binary()), pa.array(times, pa.int64())),
                 _lists(np.concatenate(places), len(texts), "gram", pa.array(grams_left), pa.array(np.ones(len(grams_left), np.int64))),
             ],

@@ -64,7 +64,7 @@ class Tree:
 
 @pytest.mark.parametrize("hot", [5, 1000])
 def test_scores_equal_the_definition(spark, monkeypatch, hot):
-    for bound in ("HOT_GRAMS", "HOT_WORDS", "KEPT_WORDS", "BUCKET_GRAMS", "SLICE_BYTES"):
+    for bound in ("HOT_GRAMS", "HOT_WORDS", "KEPT_WORDS", "KEPT_GRAMS", "BUCKET_GRAMS", "SLICE_BYTES"):
         monkeypatch.setattr(context_tree, bound, hot)
     texts = ["an ant and a nan", "AN aunt\tand  a tan", None, "", "tauten ünder a", "an ant and a nan", "nt zz"]
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, word string, row int")
