@@ -3,38 +3,31 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.operators.classify import MAX_VOCABULARY
+from termsift.operators.vectors import term_vectors, write_dictionary
+from termsift.sinks.writers import write_table
 
 
-def category_profiles(ranked: DataFrame, label: str = "category", max_vocabulary: int = MAX_VOCABULARY) -> DataFrame:
-    """``label, features``: each label's selected terms as a vector over the shared vocabulary.
-
-    A label's profile is the set of its k selected terms, one dimension per
-    term of the union of all selections; the union is bounded by k per label
-    and checked against ``max_vocabulary``.
-    """
-    vocab = [r["term"] for r in ranked.select("term").distinct().orderBy("term").limit(max_vocabulary + 1).collect()]
-    if len(vocab) > max_vocabulary:
-        raise ValueError(f"selected vocabulary exceeds {max_vocabulary} terms")
-    per_label = ranked.groupBy(label).agg(F.collect_list("term").alias("__terms"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="__terms", outputCol="features", binary=True)
-    return vectorizer.transform(per_label).select(label, "features")
+def category_profiles(ranked: DataFrame, folder: str, label: str = "category") -> DataFrame:
+    """``label, features``: each label's selected terms as a vector over the dictionary of all of them."""
+    dictionary = write_dictionary(ranked, f"{folder}/dictionary")
+    size = dictionary.count()
+    vector = F.udf(lambda numbers: Vectors.sparse(size, [n - 1 for n in numbers], [1.0] * len(numbers)), VectorUDT())
+    per_label = ranked.groupBy(label).agg(F.collect_list("term").alias("words"))
+    profiles = term_vectors(per_label, F.col("words"), dictionary, label)
+    return profiles.select(label, vector("numbers").alias("features"))
 
 
-def cluster_categories(
-    ranked: DataFrame, label: str = "category", k: int | None = None, seed: int = 7
-) -> DataFrame:
+def cluster_categories(ranked: DataFrame, folder: str, label: str = "category", k: int | None = None, seed: int = 7) -> DataFrame:
     """``label, cluster``: k-means with cosine distance on the term profiles.
 
     Assignments are iterated until no centre moves (Spark ML's k-means).
-    ``k`` defaults to about the square root of half
-    the number of labels.
+    ``k`` defaults to about the square root of half the number of labels.
     """
-    profiles = category_profiles(ranked, label)
+    profiles = write_table(category_profiles(ranked, folder, label), f"{folder}/profiles")
     n_labels = profiles.count()
     if n_labels == 0:
         return profiles.select(label, F.lit(0).alias("cluster"))

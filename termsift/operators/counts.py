@@ -45,13 +45,17 @@ def document_counts(
     one copy of it. ``partition`` columns (a month, a window) split the corpus
     into independent corpora counted side by side.
     """
-    doc_terms = terms(text, profile, _inline(stop), distinct=True)
-    with_marker = F.concat(doc_terms, F.array(F.lit(_MARKER)))
+    return stop.remove_from(count_documents(docs, terms(text, profile, _inline(stop), distinct=True), label, partition))
+
+
+def count_documents(docs: DataFrame, words: Column, label: str = "category", partition: tuple[str, ...] = ()) -> DataFrame:
+    """The same counts for any array of distinct, non-empty strings per document, such as phrases."""
+    with_marker = F.concat(words, F.array(F.lit(_MARKER)))
     exploded = docs.select(*partition, F.col(label), F.explode(with_marker).alias("term"))
     counts = exploded.groupBy(*partition, label, "term").agg(
         F.count(F.lit(1)).alias("count"), F.max(F.col("term") == F.lit(_MARKER)).alias("is_doc")
     )
-    return stop.remove_from(with_doc_rows(counts, partition, label))
+    return with_doc_rows(counts, partition, label)
 
 
 _MARKER = ""
