@@ -61,6 +61,39 @@ def report_lines(ranked: DataFrame, label: str = "category", decimals: int = 6,
     )
 
 
+def report_parts(ranked: DataFrame, label: str = "category", decimals: int = 6) -> DataFrame:
+    """``kind, label, line, terms``: the lines of a report, each with its terms, in no order.
+
+    ``kind`` is ``category`` or ``dictionary``; the dictionary line is always there and has no label.
+    """
+    lines = _rendered_lines(ranked, label, decimals).select(F.lit("category").alias("kind"), F.col(label), "line", "terms")
+    every = ranked.agg(F.array_sort(F.collect_list("term")).alias("terms"))
+    dictionary = every.select(
+        F.lit("dictionary").alias("kind"), F.lit(None).cast("string").alias(label), F.array_join("terms", " ").alias("line"), "terms"
+    )
+    return lines.unionByName(dictionary)
+
+
+def changed_lines(before: DataFrame, after: DataFrame, label: str = "category") -> DataFrame:
+    """``kind, label, line_before, line_after, terms_gained, terms_lost`` for the lines that differ.
+
+    Both sides are :func:`report_parts`; a line that one of them lacks is null there.
+    """
+    old = before.select(F.struct("kind", label).alias("old"), F.col("line").alias("line_before"), F.col("terms").alias("had"))
+    new = after.select(F.struct("kind", label).alias("new"), F.col("line").alias("line_after"), F.col("terms").alias("has"))
+    pairs = old.join(new, F.col("old").eqNullSafe(F.col("new")), "full").where(~F.col("line_before").eqNullSafe(F.col("line_after")))
+    none = F.array().cast("array<string>")
+
+    def without(terms: str, others: str) -> Column:
+        return F.array_join(F.array_sort(F.array_except(F.coalesce(terms, none), F.coalesce(others, none))), " ")
+
+    own = F.coalesce("new", "old")
+    return pairs.select(
+        own["kind"].alias("kind"), own[label].alias(label), "line_before", "line_after",
+        without("has", "had").alias("terms_gained"), without("had", "has").alias("terms_lost"),
+    )
+
+
 def escape_line_breaks(line: str = "line") -> Column:
     """Write raw line breaks inside a line as the two characters \\n and \\r,
     so a text sink keeps one physical line per report line."""

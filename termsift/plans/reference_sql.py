@@ -219,6 +219,23 @@ UNION ALL
 SELECT (SELECT count(*) FROM lines)::BIGINT + 1, coalesce(string_agg(term, ' ' ORDER BY term), '') FROM top"""
 )
 
+REVIEW_FEATURE_VECTORS = (
+    _BASE
+    + f""",
+dictionary AS (SELECT term, row_number() OVER (ORDER BY term) AS number FROM (SELECT DISTINCT term FROM top)),
+own AS (
+  SELECT DISTINCT review_id, category AS label, unnest(regexp_split_to_array(review_text, '{_STANDARD}')) AS piece
+  FROM reviews WHERE category <> '' AND review_text <> ''
+),
+used AS (
+  SELECT DISTINCT review_id, number FROM (SELECT review_id, {_lower("piece")} AS term FROM own WHERE length(piece) >= 2)
+  JOIN dictionary USING (term)
+)
+SELECT r.review_id, r.category, coalesce(string_agg(number::VARCHAR, ' ' ORDER BY number), '') AS features
+FROM (SELECT DISTINCT review_id, category FROM reviews WHERE category <> '' AND review_text <> '') r
+LEFT JOIN used USING (review_id) GROUP BY r.review_id, r.category"""
+)
+
 SHARED_SELECTED_TERMS = (
     _BASE
     + """
@@ -262,28 +279,31 @@ SELECT pd.label AS category, count(*)::BIGINT AS documents, count(*) FILTER (WHE
 FROM per_doc pd GROUP BY pd.label"""
 )
 
-TOP_TERMS_PER_MONTH = (
-    "WITH "
-    + _STOP
-    + f""",
+
+def _per_period(unit: str) -> str:
+    """All ranks within each calendar month or quarter."""
+    return (
+        "WITH "
+        + _STOP
+        + f""",
 docs AS (
   SELECT row_number() OVER () AS doc, category AS label, review_text AS text,
-         date_trunc('month', CAST(timezone('UTC', review_time) AS DATE)) AS month
+         date_trunc('{unit}', CAST(timezone('UTC', review_time) AS DATE)) AS period
   FROM reviews WHERE category IS NOT NULL AND review_text IS NOT NULL AND category <> '' AND review_text <> ''
 ),
-{_pieces_standard(", month")},
-doc_terms AS (SELECT DISTINCT doc, month, label, term FROM toks WHERE term NOT IN (SELECT word FROM stop WHERE word <> '')),
-pairs AS (SELECT month, term, label, count(*) AS a FROM doc_terms GROUP BY ALL),
-per_term AS (SELECT month, term, sum(a) AS n_term FROM pairs GROUP BY ALL),
-per_label AS (SELECT month, label, count(*) AS n_category FROM docs GROUP BY ALL),
-total AS (SELECT month, count(*) AS n FROM docs GROUP BY ALL),
+{_pieces_standard(", period")},
+doc_terms AS (SELECT DISTINCT doc, period, label, term FROM toks WHERE term NOT IN (SELECT word FROM stop WHERE word <> '')),
+pairs AS (SELECT period, term, label, count(*) AS a FROM doc_terms GROUP BY ALL),
+per_term AS (SELECT period, term, sum(a) AS n_term FROM pairs GROUP BY ALL),
+per_label AS (SELECT period, label, count(*) AS n_category FROM docs GROUP BY ALL),
+total AS (SELECT period, count(*) AS n FROM docs GROUP BY ALL),
 cont AS (
-  SELECT p.month, p.term, p.label, t.n, p.a, pt.n_term - p.a AS b, pl.n_category - p.a AS c,
+  SELECT p.period, p.term, p.label, t.n, p.a, pt.n_term - p.a AS b, pl.n_category - p.a AS c,
          t.n - p.a - (pt.n_term - p.a) - (pl.n_category - p.a) AS d
-  FROM pairs p JOIN per_term pt USING (month, term) JOIN per_label pl USING (month, label) JOIN total t USING (month)
+  FROM pairs p JOIN per_term pt USING (period, term) JOIN per_label pl USING (period, label) JOIN total t USING (period)
 ),
 scores AS (
-  SELECT month, term, label,
+  SELECT period, term, label,
     CASE WHEN (a + b)::DOUBLE * (a + c)::DOUBLE * (b + d)::DOUBLE * (c + d)::DOUBLE <> 0 THEN
       n::DOUBLE * (a::HUGEINT * d - b::HUGEINT * c)::DOUBLE * (a::HUGEINT * d - b::HUGEINT * c)::DOUBLE
       / ((a + b)::DOUBLE * (a + c)::DOUBLE * (b + d)::DOUBLE * (c + d)::DOUBLE)
@@ -291,10 +311,30 @@ scores AS (
   FROM cont
 ),
 ranked AS (
-  SELECT month, label, row_number() OVER (PARTITION BY month, label ORDER BY chi2 DESC, term) AS rank, term, chi2
+  SELECT period, label, row_number() OVER (PARTITION BY period, label ORDER BY chi2 DESC, term) AS rank, term, chi2
   FROM scores WHERE chi2 IS NOT NULL
+)"""
+    )
+
+
+TOP_TERMS_PER_MONTH = (
+    _per_period("month")
+    + """
+SELECT CAST(period AS DATE) AS month, label AS category, rank::BIGINT AS rank, term, chi2 FROM ranked WHERE rank <= 75"""
 )
-SELECT CAST(month AS DATE) AS month, label AS category, rank::BIGINT AS rank, term, chi2 FROM ranked WHERE rank <= 75"""
+
+TERM_CATEGORY_TREND = (
+    _per_period("quarter")
+    + """,
+rises AS (
+  SELECT l.period, l.label, l.term, e.rank AS previous_rank, l.rank, e.rank - l.rank AS rise
+  FROM ranked l JOIN ranked e ON e.label = l.label AND e.term = l.term AND e.period + INTERVAL 3 MONTH = l.period
+  WHERE e.rank > l.rank
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY period, label ORDER BY rise DESC, term) AS position FROM rises)
+SELECT CAST(period AS DATE) AS quarter, label AS category, position::BIGINT AS position, term,
+       previous_rank::BIGINT AS previous_rank, rank::BIGINT AS rank, rise::BIGINT AS rise
+FROM placed WHERE position <= 75"""
 )
 
 LOAD_STOP_LIST = "WITH " + _STOP + "\nSELECT word FROM stop WHERE word <> ''"

@@ -27,10 +27,10 @@ K = 75
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_month(ts):
-    """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
+def utc_month(ts, unit: str = "month"):
+    """First day of the UTC calendar month (or quarter) of a timestamp, whatever the session time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(day, unit)
 
 
 _STOP_LISTS: dict[tuple, StopList] = {}
