@@ -4,7 +4,7 @@
     python -m termsift top_terms_per_category /data/tables /data/out/top_terms
 
 JOB is the name of a job function in ``termsift.plans`` (``reviews``, ``files``,
-``incremental``, ``approx``, ``models`` or ``changes``). OUTPUT_DIR must not exist yet.
+``incremental``, ``approx``, ``models``, ``changes``, ``patterns`` or ``activity``). OUTPUT_DIR must not exist yet.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from termsift.plans import approx, changes, files, incremental, models, reviews
+from termsift.plans import activity, approx, changes, files, incremental, models, patterns, reviews
 
-MODULES = (reviews, files, incremental, approx, models, changes)
+MODULES = (reviews, files, incremental, approx, models, changes, patterns, activity)
 
 
 def find_job(name: str):

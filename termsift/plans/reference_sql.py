@@ -59,14 +59,17 @@ def _pieces_space_tab() -> str:
 )"""
 
 
-def _chain(docs: str, profile: str = "standard", stop: bool = True, d_formula: str = "textbook") -> str:
+def _chain(
+    docs: str, profile: str = "standard", stop: bool = True, d_formula: str = "textbook", doc_terms: str | None = None
+) -> str:
     pieces = _pieces_standard() if profile == "standard" else _pieces_space_tab()
     stop_filter = "WHERE term NOT IN (SELECT word FROM stop WHERE word <> '')" if stop else ""
+    doc_terms = doc_terms or f"doc_terms AS (SELECT DISTINCT doc, label, term FROM toks {stop_filter})"
     d = "n - a - b - c" if d_formula == "textbook" else "n - (a - b - c)"
     return f"""WITH {_STOP},
 {docs},
 {pieces},
-doc_terms AS (SELECT DISTINCT doc, label, term FROM toks {stop_filter}),
+{doc_terms},
 pairs AS (SELECT term, label, count(*) AS a FROM doc_terms GROUP BY term, label),
 per_term AS (SELECT term, sum(a) AS n_term FROM pairs GROUP BY term),
 per_label AS (SELECT label, count(*) AS n_category FROM docs GROUP BY label),
@@ -351,3 +354,102 @@ keyed AS (
 SELECT label_key, label, documents::BIGINT AS documents, variants::BIGINT AS variants
 FROM (SELECT *, count(*) OVER (PARTITION BY label_key) AS variants FROM keyed) WHERE variants > 1"""
 )
+
+# Words in text order without stop words, then every two and three neighbours.
+_WORDS = f"""split AS (SELECT doc, label, regexp_split_to_array(text, '{_STANDARD}') AS parts FROM docs),
+ordered AS (SELECT doc, label, unnest(parts) AS piece, generate_subscripts(parts, 1) AS pos FROM split),
+placed AS (
+  SELECT doc, label, term, row_number() OVER (PARTITION BY doc ORDER BY pos) AS i
+  FROM (SELECT doc, label, pos, {_lower("piece")} AS term FROM ordered WHERE length(piece) >= 2)
+  WHERE term NOT IN (SELECT word FROM stop WHERE word <> '')
+)"""
+
+TOP_PHRASES_PER_CATEGORY = (
+    _chain(
+        _docs(),
+        doc_terms=_WORDS
+        + """,
+doc_terms AS (
+  SELECT a.doc, a.label, a.term || ' ' || b.term AS term FROM placed a JOIN placed b ON b.doc = a.doc AND b.i = a.i + 1
+  UNION
+  SELECT a.doc, a.label, a.term || ' ' || b.term || ' ' || c.term
+  FROM placed a JOIN placed b ON b.doc = a.doc AND b.i = a.i + 1 JOIN placed c ON c.doc = a.doc AND c.i = a.i + 2
+)""",
+    )
+    + "\nSELECT label AS category, rank::BIGINT AS rank, term AS phrase, chi2 FROM top"
+)
+
+SIMILAR_REVIEWS = (
+    "WITH "
+    + _STOP
+    + """,
+docs AS (
+  SELECT DISTINCT review_id AS doc, category AS label, review_text AS text
+  FROM reviews WHERE category <> '' AND review_text <> ''
+),
+"""
+    + _WORDS
+    + """,
+counted AS (SELECT doc, term, count(*) AS tf FROM placed GROUP BY doc, term),
+rarity AS (SELECT term, ln((SELECT count(*) FROM docs)::DOUBLE / count(*)) AS idf FROM counted GROUP BY term),
+weighted AS (SELECT doc, term, tf * idf AS w FROM counted JOIN rarity USING (term) WHERE idf > 0),
+norms AS (SELECT doc, sqrt(sum(w * w)) AS norm FROM weighted GROUP BY doc)
+SELECT a.doc AS review_id_1, b.doc AS review_id_2, sum(a.w * b.w) / any_value(x.norm * y.norm) AS similarity
+FROM weighted a JOIN weighted b ON a.term = b.term AND a.doc < b.doc
+JOIN norms x ON x.doc = a.doc JOIN norms y ON y.doc = b.doc
+GROUP BY a.doc, b.doc HAVING sum(a.w * b.w) / any_value(x.norm * y.norm) >= 0.8"""
+)
+
+TERM_COUNT_CUBE = (
+    "WITH "
+    + _STOP
+    + ",\n"
+    + _docs(extra=", rating, date_trunc('month', CAST(timezone('UTC', review_time) AS DATE)) AS month")
+    + ",\n"
+    + _pieces_standard(", rating, month")
+    + """,
+used AS (
+  SELECT DISTINCT doc, label AS category, rating, CAST(month AS DATE) AS month, term
+  FROM toks WHERE term NOT IN (SELECT word FROM stop WHERE word <> '')
+)
+SELECT term,
+  concat_ws(',',
+    CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(rating) = 0 THEN 'rating' END,
+    CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+  category, rating, month, count(*)::BIGINT AS documents
+FROM used GROUP BY GROUPING SETS ((term), (term, category), (term, rating), (term, month), (term, category, rating),
+  (term, category, month), (term, rating, month), (term, category, rating, month))
+HAVING count(*) >= 10"""
+)
+
+PRECEDING_REVIEW = """WITH r AS (SELECT DISTINCT review_id, product_id, rating, review_time, ingested_at FROM reviews),
+earlier AS (
+  SELECT r.review_id, p.review_id AS preceding_id, p.rating AS preceding_rating,
+         row_number() OVER (PARTITION BY r.review_id ORDER BY p.ingested_at DESC, p.review_id) AS place
+  FROM r JOIN r p ON p.product_id = r.product_id AND p.review_id <> r.review_id AND p.ingested_at <= r.review_time
+)
+SELECT r.review_id, r.product_id, r.rating, preceding_id, preceding_rating
+FROM r LEFT JOIN earlier e ON e.review_id = r.review_id AND place = 1"""
+
+
+def _bursts(name: str, key: str) -> str:
+    return f"""{name}_runs AS (
+  SELECT review_id, {key}, written, sum(new) OVER (PARTITION BY {key} ORDER BY written, review_id) AS run FROM (
+    SELECT *, CASE WHEN written - lag(written) OVER (PARTITION BY {key} ORDER BY written, review_id) <= INTERVAL 14 DAY THEN 0 ELSE 1 END AS new FROM r
+  )
+),
+{name} AS (
+  SELECT * FROM (
+    SELECT review_id, {key}, min(written) OVER w AS {name}_from, max(written) OVER w AS {name}_to, count(*) OVER w AS n
+    FROM {name}_runs WINDOW w AS (PARTITION BY {key}, run)
+  ) WHERE n >= 3
+)"""
+
+
+REVIEW_BURSTS = f"""WITH r AS (
+  SELECT DISTINCT review_id, product_id, reviewer_id, CAST(timezone('UTC', review_time) AS TIMESTAMP) AS written FROM reviews
+),
+{_bursts("product", "product_id")},
+{_bursts("reviewer", "reviewer_id")}
+SELECT product_id, product_from, product_to, reviewer_id, reviewer_from, reviewer_to, count(*)::BIGINT AS common_reviews
+FROM product JOIN reviewer USING (review_id) GROUP BY ALL"""

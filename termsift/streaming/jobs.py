@@ -1,18 +1,17 @@
 """Structured Streaming jobs over files that keep landing.
 
 Every job reads a folder as a stream (``readStream``), processes micro-batches
-with ``foreachBatch`` and keeps its result in a :class:`VersionedTable`, so a
-query stopped at any point resumes from its checkpoint without losing or
-double counting a line. Each job returns the started ``StreamingQuery``; the
+with ``foreachBatch`` or Spark's file sink, so a query stopped at any point
+resumes from its checkpoint without losing or double counting a line. Each job returns the started ``StreamingQuery``; the
 result is read with the matching ``read_*`` function.
 
 State folders:
 
 ``<state>/checkpoint``  the streaming checkpoint (offsets and commits)
 ``<state>/result``      the result: additive counts as a compacted base plus
-                        per-batch deltas (:class:`CountLog`), or a versioned
-                        table for results that are replaced, not added to
-``<state>/...``         job-specific extras (quarantine, report text)
+                        per-batch deltas (:class:`CountLog`), or the rows that
+                        each batch replaced (:class:`Updates`)
+``<state>/...``         job-specific extras (lines, report text)
 """
 
 from __future__ import annotations
@@ -32,7 +31,8 @@ from termsift.operators.documents import labelled_documents
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.sinks.writers import write_report_text
 from termsift.sources.stop_list import EMPTY, StopList
-from termsift.streaming.store import AppendLog, CountLog, VersionedTable, replace_rows
+from termsift.operators.timelines import DAY, number_runs, span
+from termsift.streaming.store import CountLog, Updates
 
 log = logging.getLogger(__name__)
 
@@ -107,19 +107,21 @@ def report_stream(lines: DataFrame, stop: StopList, state: str, k: int = 75, ava
     """Keep the chi-square report current: after each batch's counts are merged,
     the report is rebuilt from the stored counts and rewritten."""
     spark = lines.sparkSession
-    reports = VersionedTable(spark, f"{state}/report", "line_no bigint, line string")
+    reports = _reports(spark, state)
 
     def rewrite(counts: DataFrame, batch_id: int) -> None:
-        if reports.committed(batch_id):
-            return
-        version = reports.commit(R.report_lines(S.select_terms(counts, k=k)), batch_id)
-        write_report_text(reports.read(version), reports.attempt_path("report_text", version))
+        reports.write(R.report_lines(S.select_terms(counts, k=k)), batch_id)
+        write_report_text(reports.last_batch(), f"{state}/report_text/{batch_id:08d}-{uuid.uuid4().hex}")
 
     return count_table_stream(lines, stop, state, available_now, on_batch=rewrite)
 
 
+def _reports(spark: SparkSession, state: str) -> Updates:
+    return Updates(spark, f"{state}/report", "line_no bigint, line string")
+
+
 def read_report(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/report", "line_no bigint, line string").read()
+    return _reports(spark, state).last_batch()
 
 
 def term_frequency_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
@@ -153,21 +155,21 @@ def read_term_frequency(spark: SparkSession, state: str) -> DataFrame:
 def ingest_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Append kept lines to the review table and malformed lines to the quarantine.
 
-    Each batch writes both outputs, partitioned by status, to a new folder and
-    commits it in the ledger; a replayed batch that was committed is skipped,
-    so every kept line lands exactly once.
+    Both go through Spark's file sink, partitioned by status, so each line lands once.
     """
-    log_ = AppendLog(lines.sparkSession, f"{state}/lines")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch)
-        out = classified.where(F.col("status") != INCOMPLETE).select(
-            "line_id", "file_name", "line_no", "status", "category", "review_text",
-            F.when(F.col("status") == MALFORMED, F.col("value")).alias("value"),
-        )
-        log_.commit(out, batch_id, partition_by=("status",))
-
-    return _start(lines, state, handle, "ingest", available_now)
+    classified = classify_lines(lines)
+    out = classified.where(F.col("status") != INCOMPLETE).select(
+        "line_id", "file_name", "line_no", "status", "category", "review_text",
+        F.when(F.col("status") == MALFORMED, F.col("value")).alias("value"),
+    )
+    writer = (
+        out.writeStream.format("parquet")
+        .partitionBy("status")
+        .option("path", f"{state}/lines")
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .queryName(_query_name("ingest"))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 INGESTED_SCHEMA = (
@@ -175,20 +177,31 @@ INGESTED_SCHEMA = (
 )
 
 
+def _ingested(spark: SparkSession, state: str, status: str) -> DataFrame:
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{state}/lines").where(F.col("status") == status)
+
+
 def read_ingested(spark: SparkSession, state: str) -> DataFrame:
-    lines = AppendLog(spark, f"{state}/lines").read(INGESTED_SCHEMA)
-    return lines.where(F.col("status") == KEPT).select("line_id", "file_name", "line_no", "category", "review_text")
+    return _ingested(spark, state, KEPT).select("line_id", "file_name", "line_no", "category", "review_text")
 
 
 def read_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    lines = AppendLog(spark, f"{state}/lines").read(INGESTED_SCHEMA)
-    return lines.where(F.col("status") == MALFORMED).select("line_id", "file_name", "line_no", "value")
+    return _ingested(spark, state, MALFORMED).select("line_id", "file_name", "line_no", "value")
+
+
+def _start_updates(rows: DataFrame, table: Updates, state: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start a query whose state Spark keeps; each batch stores the rows that changed."""
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(table.write)
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .queryName(_query_name(name))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def line_status_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Lines kept, incomplete and malformed per UTC landing day, kept in streaming state."""
-    spark = lines.sparkSession
-    table = VersionedTable(spark, f"{state}/result", "day date, lines bigint, kept bigint, incomplete bigint, malformed bigint")
     status = F.col("status")
     day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
     per_day = (
@@ -202,24 +215,15 @@ def line_status_stream(lines: DataFrame, state: str, available_now: bool = True)
         )
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        table.commit(replace_rows(table.read(), batch, ["day"]), batch_id)
+    return _start_updates(per_day, _line_status(lines.sparkSession, state), state, "line_status", available_now)
 
-    writer = (
-        per_day.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .queryName(_query_name("line_status"))
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+def _line_status(spark: SparkSession, state: str) -> Updates:
+    return Updates(spark, f"{state}/result", "day date, lines bigint, kept bigint, incomplete bigint, malformed bigint")
 
 
 def read_line_status(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(
-        spark, f"{state}/result", "day date, lines bigint, kept bigint, incomplete bigint, malformed bigint"
-    ).read()
+    return _line_status(spark, state).latest("day")
 
 
 # Review-table streams ------------------------------------------------------------
@@ -274,8 +278,6 @@ def windowed_doc_counts_stream(reviews: DataFrame, state: str, available_now: bo
     state; with rows arriving in ingestion order it never drops an on-time row.
     Late rows are counted per batch.
     """
-    spark = reviews.sparkSession
-    table = VersionedTable(spark, f"{state}/result", "window_start timestamp, category string, documents bigint")
     watched = reviews.observe(LATE_METRIC, F.count_if(is_late()).alias("late_rows"))
     docs = labelled_documents(on_time(watched), keep=("review_time",))
     per_week = (
@@ -284,22 +286,15 @@ def windowed_doc_counts_stream(reviews: DataFrame, state: str, available_now: bo
         .agg(F.count(F.lit(1)).alias("documents"))
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        table.commit(replace_rows(table.read(), batch, ["window_start", "category"]), batch_id)
+    return _start_updates(per_week, _doc_counts(reviews.sparkSession, state), state, "windowed_doc_counts", available_now)
 
-    writer = (
-        per_week.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .queryName(_query_name("windowed_doc_counts"))
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+def _doc_counts(spark: SparkSession, state: str) -> Updates:
+    return Updates(spark, f"{state}/result", "window_start timestamp, category string, documents bigint")
 
 
 def read_windowed_doc_counts(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/result", "window_start timestamp, category string, documents bigint").read()
+    return _doc_counts(spark, state).latest("window_start", "category")
 
 
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, category string, term string, count bigint, is_doc boolean"
@@ -336,3 +331,45 @@ def _window_log(spark: SparkSession, state: str) -> CountLog:
 def read_windowed_top_terms(spark: SparkSession, state: str, k: int = 75) -> DataFrame:
     stored = _window_log(spark, state).read()
     return S.select_terms(stored, k=k, partition=("window_start",))
+
+
+# Sessions -----------------------------------------------------------------------
+
+
+SITTINGS = "reviewer_id string, span bigint, start timestamp, end timestamp, reviews bigint, products array<string>"
+
+
+def reviewer_sessions_stream(
+    reviews: DataFrame, state: str, gap_hours: int = 24, available_now: bool = True
+) -> StreamingQuery:
+    """Follow when each reviewer writes; late rows are dropped and counted.
+
+    The stream keeps the reviews of a reviewer in spans as long as the gap between two
+    sessions, each review once, and gives a span up when the watermark has passed it.
+    All reviews of a span are in one session, whichever comes first.
+    """
+    watched = reviews.observe(LATE_METRIC, F.count_if(is_late()).alias("late_rows"))
+    gap = f"{gap_hours} hours"
+    seen = F.collect_set(F.struct("review_id", "review_time", "product_id"))
+    spans = (
+        on_time(watched)
+        .withWatermark("review_time", WEEK)
+        .groupBy("reviewer_id", F.window("review_time", gap).alias("w"))
+        .agg(seen.alias("seen"))
+        .select(
+            "reviewer_id", span("w.start", gap_hours * DAY // 24).alias("span"), F.array_min("seen.review_time").alias("start"),
+            F.array_max("seen.review_time").alias("end"), F.size("seen").cast("bigint").alias("reviews"),
+            F.array_distinct("seen.product_id").alias("products"),
+        )
+    )
+    return _start_updates(spans, Updates(reviews.sparkSession, f"{state}/result", SITTINGS), state, "reviewer_sessions", available_now)
+
+
+def read_reviewer_sessions(spark: SparkSession, state: str, gap_hours: int = 24) -> DataFrame:
+    """``reviewer_id, session_start, session_end, reviews, products``: spans joined to sessions, open ones included."""
+    spans = Updates(spark, f"{state}/result", SITTINGS).latest("reviewer_id", "span")
+    runs = number_runs(spans, "reviewer_id", gap_hours * DAY // 24)
+    products = F.size(F.array_distinct(F.flatten(F.collect_list("products")))).cast("bigint")
+    return runs.groupBy("reviewer_id", "run").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("reviews").alias("reviews"), products.alias("products")
+    ).drop("run")

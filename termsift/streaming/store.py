@@ -1,10 +1,8 @@
-"""Versioned Parquet output with a commit ledger, for exactly-once results.
+"""Results of streams as Parquet files, right also when a micro-batch runs again.
 
-``foreachBatch`` may run a micro-batch again after a failure. A commit writes
-its data to a new folder (named with a fresh id, so nothing is ever
-overwritten or deleted) and then appends one ledger row naming that folder;
-the ledger row is the commit. A batch id already in the ledger is skipped, and
-the folder of an attempt that never reached the ledger is simply never read.
+``foreachBatch`` may repeat a micro-batch after a failure. :class:`Updates` keeps, for
+every batch, rows that replace earlier ones, so a repeated batch changes nothing.
+:class:`CountLog` keeps counts that are added up, with a ledger of the batches it has.
 """
 
 from __future__ import annotations
@@ -15,14 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-LEDGER = StructType(
-    [
-        StructField("batch_id", LongType(), False),
-        StructField("version", LongType(), False),
-        StructField("path", StringType(), False),
-    ]
-)
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -30,85 +20,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-class _Ledger:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def rows(self) -> DataFrame:
-        ledger = f"{self.path}/ledger"
-        if not path_exists(self.spark, ledger):
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).parquet(ledger)
-
-    def committed(self, batch_id: int) -> bool:
-        return self.rows().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def record(self, batch_id: int, version: int, path: str) -> None:
-        self.spark.createDataFrame([(batch_id, version, path)], LEDGER).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/ledger"
-        )
-
-    def attempt_path(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/v{version:08d}-{uuid.uuid4().hex}"
-
-
-class VersionedTable(_Ledger):
-    """A table that changes only by committed versions; each version is a full table."""
+class Updates:
+    """Rows of a stream's result as each micro-batch leaves them, in one folder per batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
-        self.schema = schema
-
-    def latest(self) -> tuple[int, str | None]:
-        row = self.rows().orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
-
-    def version(self) -> int:
-        return self.latest()[0]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            _, path = self.latest()
-        else:
-            match = self.rows().where(F.col("version") == version).limit(1).collect()
-            path = match[0]["path"] if match else None
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(path)
-
-    def commit(self, df: DataFrame, batch_id: int) -> int:
-        """Write ``df`` as the next version and record ``batch_id``; return the version."""
-        v = self.version() + 1
-        path = self.attempt_path("table", v)
-        df.write.parquet(path)
-        self.record(batch_id, v, path)
-        return v
-
-
-class AppendLog(_Ledger):
-    """Rows appended batch by batch; the table is the union of committed batches."""
-
-    def commit(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-        if self.committed(batch_id):
-            return
-        # key=value folder names let one read discover every attempt under one base path
-        path = f"{self.path}/batches/attempt={batch_id:08d}-{uuid.uuid4().hex}"
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(path)
-        self.record(batch_id, batch_id, path)
-
-    def read(self, schema: str) -> DataFrame:
-        paths = [r["path"] for r in self.rows().select("path").collect()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", f"{self.path}/batches").parquet(*paths).drop("attempt")
-
-
-def replace_rows(stored: DataFrame, updated: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert by replacement: rows of ``updated`` replace stored rows with equal keys."""
-    kept = stored.join(updated.select(*keys), keys, "left_anti")
-    return kept.unionByName(updated.select(*stored.columns))
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
+
+    def _all(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{self.schema}, batch bigint")
+        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+
+    def latest(self, *keys: str) -> DataFrame:
+        """For every value of the keys the row that came last."""
+        rows = self._all()
+        own = [c for c in rows.columns if c != "batch"]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*own), "batch").alias("row")).select("row.*")
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the last batch alone, each once."""
+        rows = self._all()
+        return rows.where(F.col("batch") == rows.agg(F.max("batch")).scalar()).drop("batch").distinct()
 
 
 COUNT_LEDGER = StructType(

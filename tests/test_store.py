@@ -1,6 +1,6 @@
-"""Exactly-once result stores: replays are skipped, compaction keeps the sums."""
+"""Stores of stream results: repeated batches change nothing, compaction keeps the sums."""
 
-from termsift.streaming.store import AppendLog, CountLog, VersionedTable
+from termsift.streaming.store import CountLog, Updates
 
 
 def test_count_log_sums_deltas_across_compactions(spark, out_dir):
@@ -20,18 +20,11 @@ def test_empty_count_log(spark, out_dir):
     assert log.read().count() == 0 and not log.committed(0)
 
 
-def test_versioned_table_skips_committed_batches(spark, out_dir):
-    table = VersionedTable(spark, f"{out_dir}/table", "x bigint")
-    table.commit(spark.range(3).toDF("x"), 0)
-    assert table.committed(0) and table.version() == 1
-    table.commit(spark.range(5).toDF("x"), 1)
-    assert table.read().count() == 5 and table.read(1).count() == 3
-
-
-def test_append_log_reads_committed_batches_once(spark, out_dir):
-    log = AppendLog(spark, f"{out_dir}/append")
-    log.commit(spark.createDataFrame([(1, "kept")], "id bigint, status string"), 0, partition_by=("status",))
-    log.commit(spark.createDataFrame([(1, "kept")], "id bigint, status string"), 0, partition_by=("status",))
-    log.commit(spark.createDataFrame([(2, "malformed")], "id bigint, status string"), 1, partition_by=("status",))
-    rows = sorted((r["id"], r["status"]) for r in log.read("id bigint, status string").collect())
-    assert rows == [(1, "kept"), (2, "malformed")]
+def test_updates_keep_the_last_row_of_a_key_and_the_last_batch(spark, out_dir):
+    table = Updates(spark, f"{out_dir}/updates", "k string, n bigint")
+    assert table.latest("k").collect() == [] and table.last_batch().collect() == []
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 2)], [("a", 10), ("c", 1)]]
+    for batch_id, rows in zip([0, 1, 1, 10], batches):  # batch 1 runs twice
+        table.write(spark.createDataFrame(rows, "k string, n bigint"), batch_id)
+    assert sorted(map(tuple, table.latest("k").collect())) == [("a", 10), ("b", 1), ("c", 1)]
+    assert sorted(map(tuple, table.last_batch().collect())) == [("a", 10), ("c", 1)]

@@ -89,3 +89,26 @@ def test_ingest_stream_quarantines_malformed_lines(spark, out_dir):
         (3, "[1]")
     ]
     assert jobs.read_ingested(spark, state).where(F.col("category") == "A").count() == 1
+
+
+def test_sessions_join_across_spans_batches_and_restarts(spark, out_dir):
+    landing, state = f"{out_dir}/sessions", f"{out_dir}/sessions-state"
+
+    def review(rid, hour, product="B0P", reviewer="A1", delay=0):
+        t = dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(hours=hour)
+        return (rid, product, reviewer, None, None, None, None, 5, None, t, t + dt.timedelta(days=delay))
+
+    # Invented reviews. The third joins the first two, though it arrives after them.
+    first = [review(1, 0), review(2, 47, "B0Q"), review(5, 72), review(9, 1, reviewer="A2")]
+    second = [review(3, 24), review(3, 24), review(4, 23, delay=8), review(6, 96.1)]
+    for i, rows in enumerate((first, second)):
+        _land(spark, rows, jobs.REVIEWS_SCHEMA, landing, i)
+        query = jobs.reviewer_sessions_stream(jobs.read_landed(spark, landing, jobs.REVIEWS_SCHEMA, 1), state)
+        query.awaitTermination()
+    assert sum(jobs.late_row_counts(query)) == 1
+    start = dt.datetime(2024, 1, 1)
+    got = {
+        (r["reviewer_id"], (r["session_start"] - start).total_seconds() / 3600, (r["session_end"] - start).total_seconds() / 3600, r["reviews"], r["products"])
+        for r in jobs.read_reviewer_sessions(spark, state).collect()
+    }
+    assert got == {("A1", 0, 47, 3, 2), ("A1", 72, 72, 1, 1), ("A1", 96.1, 96.1, 1, 1), ("A2", 1, 1, 1, 1)}
