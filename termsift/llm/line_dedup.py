@@ -184,7 +184,8 @@ def deduplicate_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = seen.select(F.explode("keys").alias("key"), F.xxhash64("line").alias("h"))
     met = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
     meeting = seen.select("line", F.explode("keys").alias("key")).join(met.select("key"), "key", "left_semi").select("line").distinct()
-    texts = lines.select("line", "text").join(meeting, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
+    # One text per line first, so that a frequent line is merged before it is sent.
+    texts = lines.groupBy("line").agg(F.first("text").alias("text")).join(meeting, "line", "left_semi")
     near = connected_components(near_lines(stored(texts, "line_dedup")), "line_dedup").withColumnRenamed("node", "line")
 
     place = F.struct("doc", "pos")
@@ -197,17 +198,16 @@ def deduplicate_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     short = short.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("docs")).where(F.col("docs") >= short_line_docs)
     firsts = firsts.union(short.select("line", "first"))
     repeats = look_up(seen.select("doc", "pos", "line"), firsts, "line", "doc", "inner").where(place > F.col("first"))
-    gone = repeats.groupBy("doc").agg(F.collect_set("pos").alias("_gone"))
+    gone = repeats.groupBy("doc").agg(F.collect_set("pos").alias("places")).select(F.struct("doc", "places").alias("lines"))
 
-    rows = df.drop("lines", "_gone").join(gone, F.col(id_col).eqNullSafe(F.col("doc")), "left").drop("doc")
+    rows = df.drop("lines").join(gone, F.col(id_col).eqNullSafe(F.col("lines.doc")), "left")
     all_lines = F.split(F.col(text_col).cast("string"), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("lines.places"))
     kept = F.array_join(bind(all_lines, lambda x: F.transform(places, lambda i: F.get(x, i))), "\n")
-    return (
-        rows.withColumn("lines", F.struct(
-            F.coalesce(F.size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
-        ))
-        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept))
-        .drop("_gone")
+    counts = F.struct(
+        F.coalesce(F.size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("lines.places"), F.lit(0)).cast("long").alias("n_removed"),
+    )
+    return rows.withColumns(
+        {text_col: F.when(F.col("lines.places").isNull(), F.col(text_col)).otherwise(kept), "lines": counts}
     )

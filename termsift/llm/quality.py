@@ -196,14 +196,17 @@ def judge(
             chosen = F.when(lang == r["lang"], F.array(*map(F.lit, r[field][:size]))).otherwise(chosen)
         return chosen
 
-    q = F.col("quality")
+    q = F.col("quality.measured")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    near = (F.col("_judged.c") <= max_class_distance) & (F.col("_judged.w") <= max_word_distance)
-    distances = F.struct(
-        jensen_shannon(q["classes"], reference("classes")).alias("c"), jensen_shannon(q["words"], reference("words")).alias("w")
+    near = (F.col("quality.c") <= max_class_distance) & (F.col("quality.w") <= max_word_distance)
+    own = F.col("quality")
+    judged = F.struct(
+        own.alias("measured"),
+        jensen_shannon(own["classes"], reference("classes")).alias("c"),
+        jensen_shannon(own["words"], reference("words")).alias("w"),
     )
     return (
-        measured.withColumn("_judged", distances)
+        measured.withColumn("quality", judged)
         .withColumn(
             "quality",
             F.struct(
@@ -213,10 +216,9 @@ def judge(
                 q["n_dup_lines"].alias("n_dup_lines"),
                 q["n_repeat_words"].alias("n_repeat_words"),
                 failed.alias("base_failed"),
-                F.col("_judged.c").alias("class_distance"),
-                F.col("_judged.w").alias("word_distance"),
+                F.col("quality.c").alias("class_distance"),
+                F.col("quality.w").alias("word_distance"),
                 (~failed & near).alias("kept"),
             ),
         )
-        .drop("_judged")
     )

@@ -1,6 +1,9 @@
+import math
 import re
 from collections import Counter
 
+import pytest
+
 from termsift.llm import quality
 from tests.llm.rows import documents, nothing, prose
 
@@ -35,3 +38,22 @@ def test_prose_is_kept_and_tables_are_not(spark):
     df = spark.createDataFrame([*good, shouted], "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in quality.judge(df).where("quality.kept").collect()}
     assert kept == {i for i, _, _ in good}
+
+
+def test_distances_equal_their_definition(spark):
+    def jensen_shannon(p, q):
+        p, q = ([x / sum(v) for x in v] for v in (p, q))
+        m = [(a + b) / 2 for a, b in zip(p, q)]
+        return math.sqrt(sum(a * math.log2(a / c) / 2 for v in (p, q) for a, c in zip(v, m) if a))
+
+    common = ["the", "of", "a"]
+    texts = ["The river of the north " * 12, "a a of stone #1 " * 15, "walks " * 30 + "the of " * 20]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in quality.judge(df, common_words={"en": common}).select("doc_id", "quality.*").collect()}
+    words = [[Counter(t.split())[w] for w in common] for t in texts]
+    words = [[*w, len(t.split()) - sum(w)] for w, t in zip(words, texts)]
+    whole = [sum(column) for column in zip(*words)]
+    for i, own in enumerate(words):
+        assert got[i]["word_distance"] == pytest.approx(jensen_shannon(own, whole), abs=1e-9)
+        near = got[i]["class_distance"] <= quality.MAX_CLASS_DISTANCE and got[i]["word_distance"] <= quality.MAX_WORD_DISTANCE
+        assert got[i]["kept"] == (near and not got[i]["base_failed"])
