@@ -33,11 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Documents are told apart by id and text together, so that missing and repeated
     ids do no harm. A missing id comes after all others; of equal rows one stays.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.lit(0), "text"))
-    found = simhash.near_duplicates(keyed, id_col="_key", shingle=3, max_bits=2).select(F.col("doc_id").alias("_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
-    firsts = keyed.select("doc_id", "_key").distinct().join(found.distinct(), "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    own = F.xxhash64("doc_id", F.lit(0), "text").alias("key")
+    keyed = docs.select(own, "doc_id", "text")
+    found = simhash.near_duplicates(keyed, id_col="key", shingle=3, max_bits=2).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    firsts = keyed.select("doc_id", "key").distinct().join(found.distinct(), "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    rows = docs.select(own, F.struct("*").alias("row"))
+    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
