@@ -149,11 +149,12 @@ def term_frequency(
     text: str = "review_text",
     profile: str | Profile = "standard",
     stop: StopList = EMPTY,
+    partition: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``label, term, tf``: occurrences of each term over the label's documents, repeats included."""
+    """``partition..., label, term, tf``: occurrences of each term over the label's documents, repeats included."""
     toks = without_stop_words(tokens(text, profile), _inline(stop))
-    exploded = docs.select(F.col(label), F.explode(toks).alias("term"))
-    tf = exploded.groupBy(label, "term").agg(F.count(F.lit(1)).alias("tf"))
+    exploded = docs.select(*partition, F.col(label), F.explode(toks).alias("term"))
+    tf = exploded.groupBy(*partition, label, "term").agg(F.count(F.lit(1)).alias("tf"))
     return stop.remove_from(tf)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termsift.functions.json_lines import INCOMPLETE, KEPT, MALFORMED, enable_duplicate_keys, line_fields
@@ -95,11 +95,27 @@ def ingest_lines(
     return Ingested(classified=classified, kept=kept, quarantine=quarantine, observation=obs)
 
 
-def file_documents(classified: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Documents from classified lines: kept lines, or with ``keep_empty`` also
-    incomplete lines whose label and text are present and not null."""
+def is_document(keep_empty: bool = False) -> Column:
+    """Whether a classified line is a document: a kept line, or with ``keep_empty`` also
+    an incomplete line whose label and text are present and not null."""
     if keep_empty:
-        cond = (F.col("status") != MALFORMED) & F.col("category").isNotNull() & F.col("review_text").isNotNull()
-    else:
-        cond = F.col("status") == KEPT
-    return classified.where(cond)
+        return (F.col("status") != MALFORMED) & F.col("category").isNotNull() & F.col("review_text").isNotNull()
+    return F.col("status") == KEPT
+
+
+def file_documents(classified: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The classified lines that are documents, see :func:`is_document`."""
+    return classified.where(is_document(keep_empty))
+
+
+def documents_and_malformed(classified: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``malformed, category, review_text``: documents, and malformed lines as a corpus of their own.
+
+    Counted with ``malformed`` as a partition, the malformed lines come out of the
+    same pass as the documents: each is a document of one word without a label.
+    """
+    malformed = F.col("status") == MALFORMED
+    text = F.when(malformed, F.lit("malformed")).otherwise(F.col("review_text"))
+    return classified.where(malformed | is_document(keep_empty)).select(
+        malformed.alias("malformed"), "category", text.alias("review_text")
+    )

@@ -22,7 +22,7 @@ from termsift.functions.json_lines import INCOMPLETE, KEPT, MALFORMED
 from termsift.operators import counts as C
 from termsift.operators import report as R
 from termsift.operators import scoring as S
-from termsift.operators.ingest import classify_lines, fail_on_malformed, file_documents
+from termsift.operators.ingest import classify_lines, documents_and_malformed, fail_on_malformed, file_documents
 from termsift.plans.reviews import K, read_stop_list
 from termsift.sinks.writers import write_count_table, write_report_text, write_table
 from termsift.sources.review_files import read_review_files
@@ -40,17 +40,18 @@ def read_lines(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()
     return read_table(spark, tables_dir, "review_lines", [*LINE_KEYS, "value", *extra])
 
 
-def store_bad_records(classified: DataFrame, out: str) -> int:
-    """Count the malformed lines, store the count in ``<out>/bad_records.json`` and return it.
+def store_counts(counts: DataFrame, count: str, out: str) -> DataFrame:
+    """Store counts of documents and malformed lines, and return those of the documents.
 
-    The count has a pass of its own: a metric observed on the main pass is lost
-    when Spark finds that no line is kept and drops that part of the plan.
+    The number of malformed lines also goes to ``<out>/bad_records.json``. Lines are
+    read and parsed once, to write the counts; all later steps start from these.
     """
-    counted = classified.agg(F.count_if(F.col("status") == MALFORMED).alias("bad_records"))
-    bad = int(counted.first()["bad_records"])
-    counted.sparkSession.range(1).select(F.lit(bad).alias("bad_records")).write.json(f"{out}/bad_records.json")
+    stored = write_table(counts, f"{out}/counts")
+    # Each malformed line counts once for its only word, and once as a document.
+    bad = int(stored.where("malformed").agg(F.coalesce(F.max(count), F.lit(0))).first()[0])
+    stored.sparkSession.range(1).select(F.lit(bad).alias("bad_records")).write.json(f"{out}/bad_records.json")
     log.info("%s: %d malformed lines skipped", out, bad)
-    return bad
+    return stored.where("not malformed").drop("malformed")
 
 
 def classified_lines(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
@@ -144,24 +145,26 @@ def bad_record_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_counts(
     spark: SparkSession,
     tables_dir: str,
+    out: str,
     profile: str = "standard",
     stop: StopList | None = None,
     keep_empty: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Document counts from the landed lines, and the classified lines."""
-    classified = classified_lines(spark, tables_dir)
-    docs = file_documents(classified, keep_empty)
+) -> DataFrame:
+    """Document counts of the landed lines, stored under ``out`` with the number of malformed lines."""
     sl = read_stop_list(spark, tables_dir) if stop is None else stop
-    return C.document_counts(docs, "category", "review_text", profile, sl), classified
+    return _line_counts(classified_lines(spark, tables_dir), out, profile, sl, keep_empty)
+
+
+def _line_counts(classified: DataFrame, out: str, profile: str, stop: StopList, keep_empty: bool = False) -> DataFrame:
+    docs = documents_and_malformed(classified, keep_empty)
+    counts = C.document_counts(docs, "category", "review_text", profile, stop, partition=("malformed",))
+    return store_counts(counts, "count", out)
 
 
 def document_count_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four-kind document count table of the landed lines and return it."""
-    counts, classified = file_counts(spark, tables_dir)
     out = run_dir(spark, "document_count_table", output_dir)
-    stored = write_count_table(C.count_table(counts), f"{out}/count_table")
-    store_bad_records(classified, out)
-    return stored
+    return write_count_table(C.count_table(file_counts(spark, tables_dir, out)), f"{out}/count_table")
 
 
 def term_occurrence_counts(
@@ -171,13 +174,10 @@ def term_occurrence_counts(
 
     No stop list and no minimum length; repeats within a review count.
     """
-    classified = classified_lines(spark, tables_dir, on_error)
-    docs = file_documents(classified, keep_empty=True)
-    tf = C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY)
     out = run_dir(spark, "term_occurrence_counts", output_dir)
-    stored = write_table(tf, f"{out}/term_occurrences")
-    store_bad_records(classified, out)
-    return stored
+    docs = documents_and_malformed(classified_lines(spark, tables_dir, on_error), keep_empty=True)
+    tf = C.term_frequency(docs, "category", "review_text", "space_tab", EMPTY, partition=("malformed",))
+    return store_counts(tf, "tf", out)
 
 
 # Rankings and reports ------------------------------------------------------
@@ -197,36 +197,32 @@ def file_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.select_terms(counts, k=K)
 
 
-def _write_report(spark: SparkSession, job: str, lines: DataFrame, classified: DataFrame, output_dir: str | None) -> DataFrame:
-    out = run_dir(spark, job, output_dir)
-    store_bad_records(classified, out)
-    stored = write_table(lines, f"{out}/lines")
+def _write_report(ranked: DataFrame, out: str) -> DataFrame:
+    stored = write_table(R.report_lines(ranked), f"{out}/lines")
     write_report_text(stored, f"{out}/report.txt")
     return stored
 
 
 def chi_square_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """``line_no, line``: the chi-square report of the landed lines, also written as one text file."""
-    counts, classified = file_counts(spark, tables_dir)
-    return _write_report(spark, "chi_square_report", R.report_lines(S.select_terms(counts, k=K)), classified, output_dir)
+    out = run_dir(spark, "chi_square_report", output_dir)
+    return _write_report(S.select_terms(file_counts(spark, tables_dir, out), k=K), out)
 
 
 def chi_square_report_as_written(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report with literal settings: space-and-tab tokens keeping backslashes, no stop
     list, empty fields kept, and d = n - (a - b - c). Line breaks inside terms stay raw in
     the rows and are escaped in the text file."""
-    counts, classified = file_counts(spark, tables_dir, "space_tab_keep_backslash", EMPTY, keep_empty=True)
-    ranked = S.select_terms(counts, k=K, d_formula="as_written")
-    return _write_report(spark, "chi_square_report_as_written", R.report_lines(ranked), classified, output_dir)
+    out = run_dir(spark, "chi_square_report_as_written", output_dir)
+    counts = file_counts(spark, tables_dir, out, "space_tab_keep_backslash", EMPTY, keep_empty=True)
+    return _write_report(S.select_terms(counts, k=K, d_formula="as_written"), out)
 
 
 def report_from_count_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, store the count table, then score and report from the stored table alone."""
     out = run_dir(spark, "report_from_count_table", output_dir)
-    counts, classified = file_counts(spark, tables_dir)
-    stored_counts = write_count_table(C.count_table(counts), f"{out}/count_table")
-    ranked = S.select_terms(C.counts_from_count_table(stored_counts), k=K)
-    return _write_report(spark, "report_from_count_table", R.report_lines(ranked), classified, out)
+    stored_counts = write_count_table(C.count_table(file_counts(spark, tables_dir, out)), f"{out}/count_table")
+    return _write_report(S.select_terms(C.counts_from_count_table(stored_counts), k=K), out)
 
 
 def raw_file_report(spark: SparkSession, review_files: str, stop_file: str, output_dir: str | None = None) -> DataFrame:
@@ -236,7 +232,7 @@ def raw_file_report(spark: SparkSession, review_files: str, stop_file: str, outp
     a file or folder with a word on each line. The report is also written as one
     text file, next to the number of malformed lines.
     """
-    classified = classify_lines(read_review_files(spark, review_files))
+    out = run_dir(spark, "raw_file_report", output_dir)
     stop = stop_list(spark.read.option("lineSep", "\n").text(stop_file), "value")
-    counts = C.document_counts(file_documents(classified), stop=stop)
-    return _write_report(spark, "raw_file_report", R.report_lines(S.select_terms(counts, k=K)), classified, output_dir)
+    counts = _line_counts(classify_lines(read_review_files(spark, review_files)), out, "standard", stop)
+    return _write_report(S.select_terms(counts, k=K), out)
