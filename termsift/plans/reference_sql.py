@@ -453,3 +453,26 @@ REVIEW_BURSTS = f"""WITH r AS (
 {_bursts("reviewer", "reviewer_id")}
 SELECT product_id, product_from, product_to, reviewer_id, reviewer_from, reviewer_to, count(*)::BIGINT AS common_reviews
 FROM product JOIN reviewer USING (review_id) GROUP BY ALL"""
+
+RELATED_TERMS = (
+    _BASE
+    + """,
+used AS (SELECT doc, term FROM doc_terms WHERE term IN (SELECT term FROM top)),
+frequency AS (SELECT term, count(*) AS n_term FROM used GROUP BY term),
+met AS (
+  SELECT x.term AS t1, y.term AS t2, count(*) AS a
+  FROM used x JOIN used y ON x.doc = y.doc AND x.term < y.term GROUP BY x.term, y.term
+),
+together AS (
+  SELECT t1, t2, n, a, f.n_term - a AS b, g.n_term - a AS c, n - f.n_term - g.n_term + a AS d
+  FROM met JOIN frequency f ON f.term = t1 JOIN frequency g ON g.term = t2, total
+),
+likely AS (
+  SELECT t1, t2, a, n::DOUBLE * (a::HUGEINT * d - b::HUGEINT * c)::DOUBLE * (a::HUGEINT * d - b::HUGEINT * c)::DOUBLE
+    / ((a + b)::DOUBLE * (a + c)::DOUBLE * (b + d)::DOUBLE * (c + d)::DOUBLE) AS chi2
+  FROM together WHERE a::HUGEINT * d > b::HUGEINT * c
+),
+both_ways AS (SELECT t1 AS term, t2 AS other, a, chi2 FROM likely UNION ALL SELECT t2, t1, a, chi2 FROM likely),
+placed AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY chi2 DESC, other) AS place FROM both_ways)
+SELECT term, place::BIGINT AS rank, other AS related_term, a::BIGINT AS together, chi2 FROM placed WHERE place <= 10"""
+)
