@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import json
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -28,9 +29,8 @@ RECORD_ID = "urn:page:"
 INFLATE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 
-_MEMBERS = (
-    "archive string, record long, offset long, length long, record_type string, record_id string, target_uri string, member binary"
-)
+_FILE_PARTS = "kind string, archive string, record long, value binary"
+_INDEX = "record long, offset long, length long, record_type string, record_id string, target_uri string"
 _RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -139,9 +139,11 @@ def as_member(record: bytes) -> bytes:
     return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [c.split()[0] for c in _MEMBERS.split(", ")]
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
+def _file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record's member and its line of the index, both without the zero byte that ends them."""
+    names = [c.split()[0] for c in _FILE_PARTS.split(", ")]
+    fields_of_line = [c.split()[0] for c in _INDEX.split(", ")]
+    kinds = [pa.string(), pa.string(), pa.int64(), pa.binary()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -152,7 +154,10 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, size, offset = [], 0, 0
             for number, (fields, record) in enumerate(split_records(inflate(content.as_buffer()))):
                 member = as_member(record)
-                rows.append((archive, number, offset, len(member), fields.get("warc-type"), fields.get("warc-record-id"), fields.get("warc-target-uri"), member))
+                names_of_record = [fields.get(f"warc-{name}") for name in ("type", "record-id", "target-uri")]
+                line = dict(zip(fields_of_line, [number, offset, len(member), *names_of_record]))
+                rows.append(("archives", archive, number, member[:-1]))
+                rows.append(("index", archive, number, json.dumps(line).encode()))
                 offset += len(member)
                 size += len(member)
                 if size >= BATCH_BYTES:
@@ -165,21 +170,30 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def normalise(spark: SparkSession, source: str, target: str) -> None:
     """Rewrite the archives in ``source`` with a gzip member for each record.
 
-    New archives go to ``target/archives``, one folder per archive, and the index
-    to ``target/index``: ``archive, record, offset, length, record_type,
-    record_id, target_uri``. Each archive is one task's work and is held
-    compressed, at most 2 GB; its stream is never held whole. Empty archives are
-    left out.
+    Every stream is inflated once. Its new archive goes to a folder of its own
+    under ``target/kind=archives``, and the index beside it to the same folder
+    under ``target/kind=index`` (see :func:`read_index`). Each archive is one
+    task's work and is held compressed, at most 2 GB; its stream is never held
+    whole. Empty archives are left out.
     """
     whole = spark.read.format("binaryFile").load(source).select("path", "content")
-    # Compressed once for the archives and once for the index: that takes less than to move
-    # the members about, and equal input gives equal members.
-    members = whole.mapInArrow(_members, _MEMBERS)
-    members.drop("member").write.parquet(f"{target}/index")
-    # The text sink copies bytes as they are and ends each row with the zero that is cut here.
-    row = F.expr("cast(substring(member, 1, length(member) - 1) as string)").alias("value")
-    ordered = members.sortWithinPartitions("archive", "record")
-    ordered.select("archive", row).write.partitionBy("archive").option("lineSep", "\0").text(f"{target}/archives")
+    parts = whole.mapInArrow(_file_parts, _FILE_PARTS).sortWithinPartitions("kind", "archive", "record")
+    # The text sink copies bytes as they are and ends each row with a zero.
+    rows = parts.select("kind", "archive", F.col("value").cast("string").alias("value"))
+    rows.write.partitionBy("kind", "archive").option("lineSep", "\0").text(target)
+
+
+def _files(spark: SparkSession, target: str, kind: str, form: str, value: str) -> DataFrame:
+    """``archive`` and the column ``value`` of the files of one kind; none if there were no archives."""
+    path = F.col("_metadata.file_path")
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\0").format(form).load(target)
+    return files.where(path.contains(f"/kind={kind}/")).select(F.regexp_extract(path, r"/archive=([^/]+)/", 1).alias("archive"), value)
+
+
+def read_index(spark: SparkSession, target: str) -> DataFrame:
+    """``archive, record, offset, length, record_type, record_id, target_uri``: where each record's member lies."""
+    lines = _files(spark, target, "index", "text", "value")
+    return lines.select("archive", F.from_json("value", _INDEX).alias("line")).select("archive", "line.*")
 
 
 def _page(urn: str | None) -> int | None:
@@ -208,8 +222,7 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
     A response's size and digest come from its payload as read back, a revisit's
     from its headers.
     """
-    index = spark.read.schema("archive string, offset long, length long").parquet(f"{target}/index")
-    places = index.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
+    places = read_index(spark, target).groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
@@ -220,6 +233,5 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
                 rows = [parse_record(gzip.decompress(archive[p["offset"] : p["offset"] + p["length"]])) for p in found]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    archive = F.regexp_extract("path", r"/archive=([^/]+)/", 1).alias("archive")
-    files = spark.read.format("binaryFile").load(f"{target}/archives").select(archive, "content")
+    files = _files(spark, target, "archives", "binaryFile", "content")
     return files.join(places, "archive").select("content", "places").mapInArrow(run, _RECORDS)

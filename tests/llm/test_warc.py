@@ -38,11 +38,11 @@ def test_pages_come_back_from_single_members(spark, out_dir):
 def test_normalised_archives_hold_the_same_stream(spark, out_dir):
     warc.write_archives(pages(spark).coalesce(1), f"{out_dir}/in")
     warc.normalise(spark, f"{out_dir}/in", f"{out_dir}/out")
-    (old,), (new,) = glob(f"{out_dir}/in/*.gz"), glob(f"{out_dir}/out/archives/*/part-*")
+    (old,), (new,) = glob(f"{out_dir}/in/*.gz"), glob(f"{out_dir}/out/kind=archives/*/part-*")
     with open(new, "rb") as f:
         content = f.read()
     assert gzip.decompress(content) == gzip.open(old).read()
-    index = spark.read.parquet(f"{out_dir}/out/index").orderBy("offset").collect()
+    index = warc.read_index(spark, f"{out_dir}/out").orderBy("offset").collect()
     for r in index:
         member = gzip.decompress(content[r["offset"] : r["offset"] + r["length"]])
         assert member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") and r["record_id"].encode() in member
