@@ -1,4 +1,4 @@
-"""What changes in the selection of terms from one time to another."""
+"""What changes in the selection of terms from one time, or one sample of reviews, to another."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from termsift.operators import scoring as S
 from termsift.operators.documents import labelled_documents
 from termsift.operators.ingest import classify_lines, file_documents
 from termsift.operators.numbering import number_rows
-from termsift.plans.reviews import K, read_stop_list, utc_month
+from termsift.operators.resampling import selection_shares, with_groups
+from termsift.plans.reviews import K, read_stop_list, review_docs, utc_month
 from termsift.sinks.writers import write_table
 from termsift.sources.tables import read_table
 from termsift.workspace import run_dir
@@ -67,3 +68,18 @@ def report_diff(
         return R.report_parts(write_table(S.select_terms(counts, k=K), f"{out}/{name}"))
 
     return R.changed_lines(report(counts.where("known").drop("known"), "before"), report(later, "after"))
+
+
+def selection_stability(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
+    """``category, rank, term, stability``: how surely each selected term would be selected again.
+
+    ``stability`` is the share of resamples of the reviews in which the term is again
+    among the category's k best. Terms near 1 are lasting; low ones were chosen by chance.
+    """
+    docs = with_groups(review_docs(spark, tables_dir))
+    counts = C.document_counts(docs, stop=read_stop_list(spark, tables_dir), partition=("group",))
+    counts = write_table(counts, f"{run_dir(spark, 'selection_stability')}/counts")
+    selected = S.select_terms(counts.groupBy("category", "term", "is_doc").agg(F.sum("count").alias("count")), k=k)
+    shares = selection_shares(counts, k)
+    stability = F.coalesce("stability", F.lit(0.0)).alias("stability")
+    return selected.join(shares, ["category", "term"], "left").select("category", "rank", "term", stability)
