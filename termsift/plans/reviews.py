@@ -100,11 +100,10 @@ def review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``review_id, term``: the distinct terms of each review (standard profile, stop list).
 
-    Repeated rows of one review give the same set, so rows are deduplicated
-    after the explode, with a partial aggregate before the shuffle.
+    Repeated rows of one review are copies, so all but one go before texts are tokenized.
     """
-    docs = review_docs(spark, tables_dir, keep=("review_id",))
-    return C.document_terms(docs, "review_id", "review_text", "standard", read_stop_list(spark, tables_dir)).distinct()
+    docs = review_docs(spark, tables_dir, keep=("review_id",), dedupe=True)
+    return C.document_terms(docs, "review_id", "review_text", "standard", read_stop_list(spark, tables_dir))
 
 
 def _token_positions(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
@@ -322,6 +321,8 @@ def term_example_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = labelled_documents(df, keep=("review_id", "helpful"))
     stop = read_stop_list(spark, tables_dir)
     selected = S.select_terms(C.document_counts(docs, stop=stop)).select("category", "rank", "term")
+    # Stored, its size is known, so that a small selection filters the terms before any shuffle.
+    selected = write_table(selected, run_dir(spark, "term_example_reviews"))
     votes = F.coalesce(F.get("helpful", F.lit(0)).cast("bigint"), F.lit(0))
     uses = docs.select(
         "category", "review_id", votes.alias("votes"), F.explode(terms("review_text", "standard", stop.inline or ())).alias("term")
