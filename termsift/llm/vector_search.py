@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 1024
+# All vectors are sent once for each block of queries, so these are large.
+BLOCK_QUERIES = 16384
 
 
 def quantize(vector: str | Column, scale: int = 256) -> Column:
