@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from termsift.operators import similarity
 from termsift.operators.similarity import similar_pairs
 from termsift.operators.timelines import DAY, bursts, latest_before
 from termsift.plans import activity
@@ -98,3 +99,14 @@ def test_similar_pairs_equal_all_pairs(spark, out_dir):
     words = spark.createDataFrame([(i, w) for i, t in enumerate(texts) for w in t], "id int, term string")
     got = similar_pairs(words, n, out_dir, 0.7, "id").collect()
     assert {(r["first"], r["second"]): round(r["similarity"], 9) for r in got} == want and len(got) == len(want) > 10
+
+
+def test_only_similar_texts_are_stored_as_pairs(spark, out_dir, monkeypatch):
+    for name, size in (("BLOCK", 50), ("TEXTS_AT_ONCE", 7), ("TERMS_AT_ONCE", 9), ("TEXTS_PER_TASK", 60)):
+        monkeypatch.setattr(similarity, name, size, raising=False)
+    # Two hundred texts meet under one term; each is similar to one other alone.
+    words = [(i, w) for i in range(200) for w in ("met", *[f"{i // 2}-{n}" for n in range(5)], f"own{i}")]
+    words += [(i, "rest") for i in range(200, 2000)]
+    got = similar_pairs(spark.createDataFrame(words, "id int, term string"), 2000, out_dir, 0.7, "id").where("first < 200").collect()
+    assert {(r["first"], r["second"]) for r in got} == {(i, i + 1) for i in range(0, 200, 2)} and len(got) == 100
+    assert spark.read.parquet(f"{out_dir}/met").count() == 100
