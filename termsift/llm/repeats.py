@@ -220,20 +220,34 @@ def _send_contexts(rows: pa.Table, masks: pa.Table, text_col: str, buckets: int)
 def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Suffixes of several strings in order; ``ends`` are the places of their terminators.
 
-    A terminator is larger than any byte, and larger than those before it.
+    A terminator is larger than any byte, and larger than those before it. Seven
+    characters are compared at first, then twice as many each time, but only of
+    suffixes that are still equal.
     """
-    rank = text.astype(np.int64)
-    rank[ends] = 256 + np.arange(len(ends))
-    step = 1
+    size, step = len(text), 7
+    char = np.append(text.astype(np.int64), np.zeros(step, np.int64))
+    char[ends] = 256
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)
+    key = np.zeros(size, np.int64)
+    for at in range(step):
+        key = key << 9 | np.where(at <= left, char[at : at + size], 0)
+    order = np.argsort(key, kind="stable")
+    # Suffixes that end within these characters differ in their terminators and are in order.
+    new = np.concatenate([[True], key[order][1:] != key[order][:-1]]) | (left[order] < step)
+    rank, slots = np.empty(size, np.int64), np.arange(size)
     while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-step] = rank[step:] + 1
-        key = rank * (len(rank) + 258) + after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
-        if rank[order[-1]] == len(key) - 1:
+        # The rank of equal suffixes is the first slot that they have.
+        begins = np.flatnonzero(new)
+        counts = np.diff(np.append(begins, len(new)))
+        rank[order[slots]] = np.repeat(slots[begins], counts)
+        slots = slots[np.repeat(counts > 1, counts)]
+        if not len(slots):
             return order
+        equal = order[slots]
+        key = rank[equal] * size + rank[equal + step]
+        again = np.argsort(key, kind="stable")
+        order[slots], key = equal[again], key[again]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
         step *= 2
 
 
@@ -253,6 +267,10 @@ def merge_transforms(shards: list[np.ndarray], strings: list[int], depth: int) -
     """
     offsets = np.cumsum([0] + [len(s) for s in shards])
     before = np.concatenate(shards)
+    # Numbered without gaps, characters mostly fit into a byte, which sorts in one pass.
+    number = np.cumsum(np.bincount(before, minlength=257) > 0) - 1
+    before = number.astype(np.uint8 if number[-1] < 256 else np.uint16)[before]
+    shards = np.split(before, offsets[1:-1])
     # The row of the suffix that is one character longer.
     longer = np.empty(len(before), np.int32)
     for shard, at in zip(shards, offsets):
