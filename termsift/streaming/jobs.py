@@ -152,15 +152,22 @@ def read_term_frequency(spark: SparkSession, state: str) -> DataFrame:
 # Ingest and monitoring --------------------------------------------------------
 
 
+STATUS_METRIC = "line_status"
+
+
 def ingest_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Append kept lines to the review table and malformed lines to the quarantine.
 
     Both go through Spark's file sink, partitioned by status, so each line lands once.
+    Lines are counted by status before incomplete ones are left out: a filter right on
+    the classified lines would have each line parsed for the filter and once more.
     """
-    classified = classify_lines(lines)
-    out = classified.where(F.col("status") != INCOMPLETE).select(
+    status = F.col("status")
+    counts = [F.count_if(status == s).alias(s) for s in (KEPT, INCOMPLETE, MALFORMED)]
+    classified = classify_lines(lines).observe(STATUS_METRIC, *counts)
+    out = classified.where(status != INCOMPLETE).select(
         "line_id", "file_name", "line_no", "status", "category", "review_text",
-        F.when(F.col("status") == MALFORMED, F.col("value")).alias("value"),
+        F.when(status == MALFORMED, F.col("value")).alias("value"),
     )
     writer = (
         out.writeStream.format("parquet")

@@ -82,7 +82,10 @@ def test_ingest_stream_quarantines_malformed_lines(spark, out_dir):
         (3, "f", 3, "[1]", t0),
     ]
     _land(spark, rows, jobs.LINES_SCHEMA, landing, 0)
-    jobs.ingest_stream(jobs.read_landed(spark, landing, jobs.LINES_SCHEMA), state).awaitTermination()
+    query = jobs.ingest_stream(jobs.read_landed(spark, landing, jobs.LINES_SCHEMA), state)
+    query.awaitTermination()
+    counted = [p.observedMetrics[jobs.STATUS_METRIC].asDict() for p in query.recentProgress if p.numInputRows]
+    assert counted == [{"kept": 1, "incomplete": 1, "malformed": 1}]
     jobs.ingest_stream(jobs.read_landed(spark, landing, jobs.LINES_SCHEMA), state).awaitTermination()
     assert [r["line_id"] for r in jobs.read_ingested(spark, state).collect()] == [1]
     assert [(r["line_id"], r["value"]) for r in jobs.read_quarantine(spark, state).select("line_id", "value").collect()] == [
